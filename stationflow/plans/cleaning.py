@@ -83,3 +83,36 @@ def parse_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of every dated current raw line, with its file name and no station columns."""
     lines = current_raw_lines(read_table(spark, data_dir, "raw_lines"))
     return parse_observations(lines, keep=["file_name"])
+
+
+def _typed_sql() -> str:
+    from stationflow.plans.rawlayer import _double_sql
+
+    doubles = ", ".join(_double_sql(i, n) for n, i, k in OBSERVATION_LAYOUT if k == "double")
+    return doubles
+
+
+# Silver rows of the current raw layer without the run stamp: every loading column but
+# CREATED_AT, from the same tokens, casts, date filter and station join.
+CLEANED_ROWS_SQL = """
+WITH {lines},
+typed AS (
+  SELECT STN, WBAN, YEARMODA, year AS YEAR, {doubles}, t[16] AS FRSHTT FROM dated
+)
+SELECT typed.*, s.ctry AS CTRY, s.state AS STATE, s.station_name AS StationName, s.lat AS LAT, s.lon AS LON
+FROM typed JOIN stations s ON typed.STN = s.usaf
+"""
+
+
+def cleaned_rows_sql(exact_station: bool = False) -> str:
+    """The reference SQL of the cleaning job, optionally joined on both station ids."""
+    from stationflow.plans.sql_common import CURRENT_LINES_CTE
+
+    sql = CLEANED_ROWS_SQL.format(lines=CURRENT_LINES_CTE, doubles=_typed_sql())
+    if exact_station:
+        sql = sql.replace(
+            "FROM typed JOIN stations s ON typed.STN = s.usaf",
+            "FROM typed JOIN (SELECT DISTINCT * FROM stations) s ON typed.STN = s.usaf "
+            "AND regexp_full_match(s.wban, '[0-9]+') AND typed.WBAN = TRY_CAST(s.wban AS INTEGER)",
+        )
+    return sql
