@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationflow.schema import LOADING_COLUMNS
@@ -16,11 +17,14 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int]
 
     Rows are rebalanced by year before writing so a large year is split over many tasks
     and a small one is not spread thin. With dynamic partition overwrite a year that
-    produced no rows would keep its old files; each such covered year is overwritten
-    with an empty frame instead, so it ends up empty.
+    produced no rows would keep its old files; the years actually written are observed
+    during the same write, and each covered year without rows is then overwritten with
+    an empty frame, so it ends up empty.
     """
+    seen = Observation(f"written_{uuid.uuid4().hex}")
+    observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("values"))
     (
-        df.hint("rebalance", partition_col)
+        observed.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -28,22 +32,10 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int]
     )
     if covered_years is None:
         return
-    covered = sorted({int(y) for y in covered_years})
-    if not covered:
-        return
-    spark = df.sparkSession
-    written = {
-        r[0]
-        for r in spark.read.parquet(path)
-        .where(F.col(partition_col).isin(covered))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    }
+    written = set(seen.get.get("values") or [])
     empty = df.drop(partition_col).limit(0)
-    for year in covered:
-        if year not in written:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={year}")
+    for value in sorted({int(y) for y in covered_years} - {int(w) for w in written}):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
 def read_year_partitions(spark, path: str, columns: Iterable[str] = LOADING_COLUMNS) -> DataFrame:
