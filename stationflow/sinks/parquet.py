@@ -12,17 +12,17 @@ from stationflow.schema import LOADING_COLUMNS
 
 
 def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int] | None = None,
-                          partition_col: str = "YEAR") -> None:
+                          partition_col: str = "YEAR", written: Iterable[int] | None = None) -> None:
     """Replace the ``YEAR=`` folders of ``path`` that this run covers, leaving the others.
 
     Rows are rebalanced by year before writing so a large year is split over many tasks
     and a small one is not spread thin. With dynamic partition overwrite a year that
     produced no rows would keep its old files; the years actually written are observed
-    during the same write, and each covered year without rows is then overwritten with
-    an empty frame, so it ends up empty.
+    during the same write (or given as ``written``), and each covered year without rows
+    is then overwritten with an empty frame, so it ends up empty.
     """
     seen = Observation(f"written_{uuid.uuid4().hex}")
-    observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("values"))
+    observed = df if written is not None else df.observe(seen, F.collect_set(F.col(partition_col)).alias("values"))
     (
         observed.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -32,7 +32,8 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int]
     )
     if covered_years is None:
         return
-    written = set(seen.get.get("values") or [])
+    if written is None:
+        written = seen.get.get("values") or []
     empty = df.drop(partition_col).limit(0)
     for value in sorted({int(y) for y in covered_years} - {int(w) for w in written}):
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")

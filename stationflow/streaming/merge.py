@@ -69,11 +69,12 @@ def merge_latest(rows: DataFrame, versions: DataFrame, target: str, staging: str
     cond = [all_rows[k].eqNullSafe(lv[r]) for k, r in zip(keys, renamed)] + [all_rows[version] == lv["_v"]]
     kept = all_rows.join(lv, cond, "left_semi")
 
-    kept.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/rows")
-    latest.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/versions")
-    for part in ("rows", "versions"):
-        staged = spark.read.parquet(f"{staging}/{part}")
-        write_year_partitions(staged, f"{target}/{part}", touched, partition_col=BUCKET)
+    for part, df in (("rows", kept), ("versions", latest)):
+        df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
+        # Read with the known schema: a batch that clears a bucket stages no files.
+        staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")
+        present = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        write_year_partitions(staged, f"{target}/{part}", touched, partition_col=BUCKET, written=present)
 
 
 def read_merged(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
