@@ -14,15 +14,21 @@ from __future__ import annotations
 
 import gzip
 import io
+import sys
 import tarfile
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The task functions below are shipped to executors by value, so the workers need
+# only the standard library and pyarrow, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Output rows are flushed once their payload passes this many bytes.
 _FLUSH_BYTES = 32 * 1024 * 1024
 _ZERO_BLOCK = b"\0" * tarfile.BLOCKSIZE

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from stationflow.functions.naming import raw_file_name
 from stationflow.operators import archives as arc
+from stationflow.operators.fetch import as_text, fetch_urls, year_manifest
 from stationflow.operators.generations import latest_rows
 from stationflow.operators.links import extract_archive_links as links_of
 from stationflow.session import work_dir
@@ -230,3 +231,28 @@ FAILURE_SCHEMA = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("error", T.StringType()),
 ])
+
+
+# --- live fetching ----------------------------------------------------------------------
+
+def fetch_listings(spark: SparkSession, base_url: str, first_year: int, last_year: int,
+                   parallelism: int | None = None, timeout: float = 60.0) -> DataFrame:
+    """Fetch every year's folder page: rows shaped like the listings table, plus ``error``."""
+    fetched = fetch_urls(year_manifest(spark, base_url, first_year, last_year), timeout=timeout,
+                         parallelism=parallelism)
+    return as_text(fetched).select("YEAR", "url", "status", "html", "fetched_at", "error")
+
+
+def fetch_linked_archives(listings: DataFrame, parallelism: int | None = None,
+                          timeout: float = 600.0) -> DataFrame:
+    """Fetch every archive linked from the current successful listings: rows shaped like the archives table."""
+    pages = latest_rows(listings, ["url"], "fetched_at").where((F.col("status") == 200) & F.col("html").isNotNull())
+    wanted = (
+        links_of(pages.select("YEAR", "url", "html"))
+        .where(F.col("archive_url").isNotNull())
+        .select("YEAR", F.col("archive_url").alias("url"))
+        .distinct()
+    )
+    return fetch_urls(wanted, timeout=timeout, parallelism=parallelism).select(
+        "YEAR", "url", "status", "content", "fetched_at", "error"
+    )

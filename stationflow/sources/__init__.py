@@ -6,6 +6,7 @@ from stationflow.sources.tables import (
     scan_csv,
     scan_table,
     scan_text_lines,
+    scan_year_text_files,
 )
 
-__all__ = ["lower_case_columns", "read_table", "scan_csv", "scan_table", "scan_text_lines"]
+__all__ = ["lower_case_columns", "read_table", "scan_csv", "scan_table", "scan_text_lines", "scan_year_text_files"]

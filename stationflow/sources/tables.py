@@ -29,3 +29,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 def lower_case_columns(df: DataFrame) -> DataFrame:
     """Rename columns to lower case with spaces as underscores (``STATION NAME`` to ``station_name``)."""
     return df.select([F.col(f"`{c}`").alias(c.strip().lower().replace(" ", "_")) for c in df.columns])
+
+
+def scan_year_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw text files under ``<root>/<year>/`` as ``(year, file_name, value)`` lines.
+
+    The year is taken from the folder of each file, so one job reads every year;
+    ``file_name`` is the path below ``root``.
+    """
+    lines = spark.read.text(f"{root.rstrip('/')}/*/*").select("value", F.col("_metadata.file_path").alias("_path"))
+    return lines.select(
+        F.regexp_extract("_path", r"/([0-9]{4})/[^/]+$", 1).cast("int").alias("year"),
+        F.regexp_extract("_path", r"([0-9]{4}/[^/]+)$", 1).alias("file_name"),
+        "value",
+    )
