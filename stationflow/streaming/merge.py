@@ -13,6 +13,7 @@ same target as one that ran once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,7 @@ from stationflow.sinks.parquet import write_year_partitions
 
 BUCKET = "_bucket"
 BATCH = "_batch"
+_BUCKET_DIR = re.compile(r"/_bucket=(-?[0-9]+)/")
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
@@ -73,7 +75,8 @@ def merge_latest(rows: DataFrame, versions: DataFrame, target: str, staging: str
         df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
         # Read with the known schema: a batch that clears a bucket stages no files.
         staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")
-        present = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        # The staged buckets are known from the file listing alone, without a job.
+        present = {int(m.group(1)) for f in staged.inputFiles() if (m := _BUCKET_DIR.search(f))}
         write_year_partitions(staged, f"{target}/{part}", touched, partition_col=BUCKET, written=present)
 
 
