@@ -29,8 +29,23 @@ DECIMAL_TEXT = "^[+-]?[0-9]+([.][0-9]+)?$"
 
 
 def tokenize(value: Column | str) -> Column:
-    """Split a line at whitespace runs without trimming; a leading blank gives an empty token 0."""
-    return F.split(_col(value), WHITESPACE_RUN, -1)
+    """Split a line at whitespace runs without trimming; a leading blank gives an empty token 0.
+
+    Runs are first collapsed to one space, so the split itself is on a single plain
+    character and needs no regular expression per row.
+    """
+    return F.split(F.regexp_replace(_col(value), WHITESPACE_RUN, " "), " ", -1)
+
+
+def nth_token(value: Column | str, index: int) -> Column:
+    """Token ``index`` of a line without splitting it: one pattern match, '' when absent.
+
+    Used for the date field, whose test decides which lines are kept, so the filter
+    stays cheap wherever the optimizer places it.
+    """
+    field = "[^ \\t\\r\\n\\f]*"
+    sep = "[ \\t\\r\\n\\f]+"
+    return F.regexp_extract(_col(value), f"^(?:{field}{sep}){{{index}}}({field})", 1)
 
 
 def token_at(tokens: Column | str, index: int) -> Column:
@@ -38,16 +53,26 @@ def token_at(tokens: Column | str, index: int) -> Column:
     return F.get(_col(tokens), F.lit(index))
 
 
+def _only(t: Column, chars: str) -> Column:
+    """True when ``t`` holds no character outside ``chars`` (no pattern match needed)."""
+    return F.translate(t, chars, "") == ""
+
+
 def lenient_int(token: Column | str) -> Column:
     """Plain signed digits as a 32-bit integer; anything else (or an overflow) is NULL."""
     t = _col(token)
-    return F.when(t.rlike(INT_TOKEN), t.try_cast("int"))
+    return F.when(_only(t, "0123456789+-"), t.try_cast("int"))
 
 
 def lenient_double(token: Column | str) -> Column:
-    """Decimal, exponent or NaN text as a double; flagged or malformed text is NULL."""
+    """Decimal, exponent or NaN text as a double; flagged or malformed text is NULL.
+
+    A token made only of digits, dots and signs is the common case: the cast alone
+    decides it, exactly as the pattern would. Only tokens with other characters (an
+    exponent, a d/f suffix, NaN, flags) go through the pattern.
+    """
     t = _col(token)
-    return F.when(t.rlike(DOUBLE_TOKEN), t.try_cast("double"))
+    return F.when(_only(t, "0123456789.+-"), t.try_cast("double")).when(t.rlike(DOUBLE_TOKEN), t.try_cast("double"))
 
 
 def lenient_cast(token: Column | str, kind: str) -> Column:

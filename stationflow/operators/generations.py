@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.partitioning import spread_small_input
 from stationflow.schema import STATION_YEAR
 
 
@@ -34,8 +35,12 @@ def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 
 def current_raw_lines(raw_lines: DataFrame) -> DataFrame:
-    """Raw lines of each file's latest landing (ties keep every landing)."""
-    return latest_rows(raw_lines, ["file_name"], "landed_at")
+    """Raw lines of each file's latest landing (ties keep every landing).
+
+    The lines are spread over the cluster first when they arrive in fewer splits than
+    it has cores, since parsing them is the costly per-row work that follows.
+    """
+    return latest_rows(spread_small_input(raw_lines), ["file_name"], "landed_at")
 
 
 def current_silver(silver: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.parsing import lenient_cast, token_at, tokenize
+from stationflow.functions.parsing import lenient_cast, nth_token, token_at, tokenize
 from stationflow.schema import OBSERVATION_LAYOUT
 
 TOKENS = "_tokens"
@@ -43,8 +43,16 @@ def parse_observations(lines: DataFrame, keep: Sequence[str] = (), value: str =
 def parse_tokens(lines: DataFrame, keep: Sequence[str] = (), value: str = "value",
                  year: str = "year",
                  layout: Sequence[tuple[str, int, str]] = OBSERVATION_LAYOUT) -> DataFrame:
-    """Like :func:`parse_observations` but keeping undated lines too."""
-    fields = typed_fields(layout)
+    """Like :func:`parse_observations` but keeping undated lines too.
+
+    The date field is read straight from the line with one pattern match rather than
+    from the token array, so the date filter, which the optimizer pushes down to the
+    scan, does not split every line a second time.
+    """
+    fields = [
+        lenient_cast(nth_token(value, index), kind).alias(name) if name == "YEARMODA" else field
+        for (name, index, kind), field in zip(layout, typed_fields(layout))
+    ]
     names = [name for name, _, _ in layout]
     year_at = names.index("YEARMODA") + 1 if "YEARMODA" in names else len(names)
     fields.insert(year_at, F.col(year).cast("int").alias("YEAR"))

@@ -1,0 +1,20 @@
+"""Partition sizing for inputs that arrive in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's default parallelism when it has fewer partitions.
+
+    A Parquet row group is the smallest scan split, so a small table written as one row
+    group is scanned by one task, which then does all the per-row parsing alone. Large
+    inputs arrive in many splits and pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash on every column rather than round-robin: round-robin sorts each partition
+    # first to stay deterministic under retries, which costs more than the spread saves.
+    return df.repartition(target, *df.columns)
