@@ -131,19 +131,27 @@ def acquire(listings: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFr
         .select("YEAR", F.col("archive_url"))
         .distinct()
     )
-    current_archives = latest_rows(archives, ["url"], "fetched_at").select(
-        F.col("url").alias("archive_url"), "status", "content", "fetched_at"
-    )
-    linked = wanted.join(current_archives, "archive_url", "left")
+    # Decide which archives count from their metadata alone, so the archive bytes are
+    # never shuffled: only the final join reads them, against a small key table.
+    current_meta = latest_rows(
+        archives.select("url", "status", "fetched_at", F.col("content").isNotNull().alias("has_content")),
+        ["url"], "fetched_at",
+    ).select(F.col("url").alias("archive_url"), "status", "fetched_at", "has_content")
+    linked = wanted.join(current_meta, "archive_url", "left")
     archive_fail = linked.where(F.col("status").isNull() | (F.col("status") != 200)).select(
         *_failure("YEAR", "archive", F.col("archive_url"), "status",
                   F.when(F.col("status").isNull(), F.lit("archive was never fetched"))
                   .otherwise(F.concat(F.lit("archive fetch returned HTTP "), F.col("status").cast("string"))))
     )
-    empty_fail = linked.where((F.col("status") == 200) & F.col("content").isNull()).select(
+    empty_fail = linked.where((F.col("status") == 200) & ~F.col("has_content")).select(
         *_failure("YEAR", "archive", F.col("archive_url"), "status", F.lit("archive fetch returned no content"))
     )
-    readable = linked.where((F.col("status") == 200) & F.col("content").isNotNull())
+    keys = linked.where((F.col("status") == 200) & F.col("has_content")).select(
+        "YEAR", F.col("archive_url").alias("_url"), F.col("fetched_at").alias("_at")
+    )
+    readable = archives.join(
+        keys, (archives["url"] == keys["_url"]) & (archives["fetched_at"] == keys["_at"]), "inner"
+    ).select(keys["YEAR"], F.col("_url").alias("archive_url"), F.col("_at").alias("fetched_at"), "content")
     unpacked = arc.unpack_text_members(readable, ["YEAR", "archive_url", "fetched_at"]).checkpoint()
     tar_fail = unpacked.where(F.col("member_name").isNull()).select(
         *_failure("YEAR", "archive", F.col("archive_url"), F.lit(200), F.col("error"))
