@@ -87,32 +87,30 @@ MEMBER_FIELDS = [
 
 def _member_batches(batches: Iterator[pa.RecordBatch], keys: list[str], content: str, suffix: str,
                     decode: bool) -> Iterator[pa.RecordBatch]:
+    payload_type = pa.string() if decode else pa.binary()
+    payload_name = "text" if decode else "content"
     for batch in batches:
-        idx: list[int] = []
-        nos: list[int | None] = []
-        names: list[str | None] = []
-        payload: list[object] = []
-        errors: list[str | None] = []
+        rows: list[tuple[int, int | None, str | None, object, str | None]] = []
         size = 0
 
-        def flush():
-            cols = {k: batch.column(k).take(pa.array(idx, pa.int64())) for k in keys}
+        def flush(pending):
+            source_rows, nos, names, payloads, errors = zip(*pending)
+            cols = {k: batch.column(k).take(pa.array(source_rows, pa.int64())) for k in keys}
             cols["member_no"] = pa.array(nos, pa.int32())
             cols["member_name"] = pa.array(names, pa.string())
-            cols["text" if decode else "content"] = pa.array(payload, pa.string() if decode else pa.binary())
+            cols[payload_name] = pa.array(payloads, payload_type)
             cols["error"] = pa.array(errors, pa.string())
             return pa.RecordBatch.from_pydict(cols)
 
-        column = batch.column(content)
+        blobs = batch.column(content)
         for row in range(batch.num_rows):
-            blob = column[row].as_py()
+            blob = blobs[row].as_py()
             if blob is None:
                 continue
             try:
                 members = read_tar_members(blob, suffix)
             except ArchiveError as exc:
-                idx.append(row), nos.append(None), names.append(None), payload.append(None)
-                errors.append(str(exc))
+                rows.append((row, None, None, None, str(exc)))
                 continue
             for no, name, data in members:
                 value, error = data, None
@@ -121,14 +119,13 @@ def _member_batches(batches: Iterator[pa.RecordBatch], keys: list[str], content:
                         value = gunzip_text(data)
                     except ValueError as exc:
                         value, error = None, str(exc)
-                idx.append(row), nos.append(no), names.append(name), payload.append(value)
-                errors.append(error)
+                rows.append((row, no, name, value, error))
                 size += len(data)
                 if size >= _FLUSH_BYTES:
-                    yield flush()
-                    idx, nos, names, payload, errors, size = [], [], [], [], [], 0
-        if idx:
-            yield flush()
+                    yield flush(rows)
+                    rows, size = [], 0
+        if rows:
+            yield flush(rows)
 
 
 def _unpack(df: DataFrame, keys: list[str], content: str, suffix: str, decode: bool) -> DataFrame:
@@ -163,16 +160,15 @@ def gunzip_members(members: DataFrame, content: str = "content") -> DataFrame:
     def decode(blobs):
         import pandas as pd
 
-        texts, errors = [], []
-        for blob in blobs:
+        def one(blob):
             if blob is None:
-                texts.append(None), errors.append(None)
-                continue
+                return None, None
             try:
-                texts.append(gunzip_text(bytes(blob))), errors.append(None)
+                return gunzip_text(bytes(blob)), None
             except ValueError as exc:
-                texts.append(None), errors.append(str(exc))
-        return pd.DataFrame({"text": texts, "error": errors})
+                return None, str(exc)
+
+        return pd.DataFrame([one(b) for b in blobs], columns=["text", "error"])
 
     decoded = members.withColumn("_d", decode(F.col(content)))
     cols = [c for c in members.columns if c not in (content, "error")]

@@ -71,11 +71,11 @@ def fetch_urls(manifest: DataFrame, url_col: str = "url", timeout: float = 60.0,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            statuses, bodies, errors, times = [], [], [], []
+            results = []
             for url in batch.column(url_col).to_pylist():
                 status, body, error = (None, None, "no url") if url is None else getter(url, timeout)
-                statuses.append(status), bodies.append(body), errors.append(error)
-                times.append(dt.datetime.now(dt.timezone.utc))
+                results.append((status, body, error, dt.datetime.now(dt.timezone.utc)))
+            statuses, bodies, errors, times = zip(*results) if results else ((), (), (), ())
             cols = {n: batch.column(n) for n in names}
             cols["status"] = pa.array(statuses, pa.int32())
             cols["content"] = pa.array(bodies, pa.binary())

@@ -46,3 +46,10 @@ def current_raw_lines(raw_lines: DataFrame) -> DataFrame:
 def current_silver(silver: DataFrame) -> DataFrame:
     """Silver rows of the latest write of their station-year (STN, WBAN, YEAR)."""
     return latest_rows(silver, list(STATION_YEAR), "CREATED_AT")
+
+
+def semi_join_on_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key (NULL parts a value of their own) appears in ``keys_df``."""
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    right = keys_df.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    return df.join(right, [df[k].eqNullSafe(right[r]) for k, r in zip(keys, renamed)], "left_semi")

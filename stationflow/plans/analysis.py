@@ -478,20 +478,33 @@ WHERE CAST(trunc(YEARMODA / 10000) AS BIGINT) <> YEAR
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural keys (STN, WBAN, YEARMODA) seen more than once, with distinct versions and files."""
+    """Natural keys (STN, WBAN, YEARMODA) seen more than once, with distinct versions and files.
+
+    Most keys occur once, so the row count per key comes first (combined map-side) and
+    only the rows of repeated keys go on to the two distinct counts, each a two-level
+    aggregate over that much smaller set.
+    """
+    from stationflow.operators.generations import semi_join_on_keys
     from stationflow.schema import MEASURES
 
-    version = F.struct(*[F.col(m) for m in MEASURES], F.col("FRSHTT"))
-    return (
-        _silver(spark, data_dir)
-        .groupBy("STN", "WBAN", "YEARMODA")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct(version).alias("n_versions"),
-            F.countDistinct("file_path").alias("n_files"),
-        )
-        .where(F.col("n_rows") >= 2)
-    )
+    keys = ["STN", "WBAN", "YEARMODA"]
+    silver = _silver(spark, data_dir)
+    repeated = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    rows = semi_join_on_keys(silver, repeated, keys)
+    version = F.struct(*[F.col(m) for m in MEASURES], F.col("FRSHTT")).alias("_version")
+    versions = rows.select(*keys, version).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_versions"))
+    files = rows.select(*keys, "file_path").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_files"))
+    both = _join_keys(_join_keys(repeated, versions, keys), files, keys)
+    return both.select(*keys, "n_rows", "n_versions", "n_files")
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` with NULL key parts equal, keeping the left key columns."""
+    renamed = [f"_r{i}" for i in range(len(keys))]
+    r = right.select(*[F.col(k).alias(n) for k, n in zip(keys, renamed)],
+                     *[c for c in right.columns if c not in keys])
+    joined = left.join(r, [left[k].eqNullSafe(r[n]) for k, n in zip(keys, renamed)], "inner")
+    return joined.drop(*renamed)
 
 
 DUPLICATE_OBSERVATIONS_SQL = """

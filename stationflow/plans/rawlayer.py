@@ -265,3 +265,10 @@ def approx_heavy_stations(spark: SparkSession, data_dir: str, min_share: float =
         return counts.select("STN", F.lit(None).cast("double").alias("share")).limit(0)
     share = F.col("n") / F.lit(float(total))
     return counts.where(share > min_share).select("STN", share.alias("share"))
+
+
+APPROX_HEAVY_STATIONS_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+c AS (SELECT STN, count(*) AS n FROM dated GROUP BY STN)
+SELECT STN, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n / (SELECT sum(n) FROM c) > 0.01
+"""
