@@ -152,3 +152,24 @@ def test_landing_windows_count_files_and_lines(spark, tmp_path):
         q.awaitTermination()
     got = sorted(tuple(r) for r in sj.landing_window_totals(spark, f"{root}/target").collect())
     assert got == [(dt.datetime(2024, 1, 1), 2, 3), (dt.datetime(2024, 1, 2), 2, 2)]
+
+
+def test_autoload_with_rescue_keeps_misfits(spark, tmp_path):
+    import json
+
+    root = str(tmp_path)
+    good = _rows(spark, [("1", 1, 1990, 19900101, 50.0, T0, "AA")])
+    # Files made up for the test: one missing a column, one with an extra column, one
+    # with text in a numeric column.
+    _drop(good.drop("CTRY"), f"{root}/drop/a")
+    _drop(good.withColumn("extra", F.lit("hello")), f"{root}/drop/b")
+    _drop(good.withColumn("TEMP", F.lit("warm")), f"{root}/drop/c")
+    for _ in range(2):
+        q = sj.autoload_with_rescue(spark, f"{root}/drop", f"{root}/table", f"{root}/ckpt", max_files_per_trigger=2)
+        q.awaitTermination()
+    got = spark.read.parquet(f"{root}/table").collect()
+    assert len(got) == 3
+    rescued = sorted(json.dumps(json.loads(r["_rescued_data"])) if r["_rescued_data"] else "" for r in got)
+    assert rescued == ["", '{"TEMP": "warm"}', '{"extra": "hello"}']
+    assert sorted(((r["CTRY"], r["TEMP"]) for r in got), key=repr) == sorted(
+        [(None, 50.0), ("AA", 50.0), ("AA", None)], key=repr)
