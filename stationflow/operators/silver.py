@@ -27,3 +27,8 @@ def current_valid_temp(silver: DataFrame) -> DataFrame:
 def station_key() -> F.Column:
     """The station identity (STN, WBAN) as one value, NULL WBAN included, for distinct counts."""
     return F.struct(F.col("STN"), F.col("WBAN"))
+
+
+def has_rows(df: DataFrame) -> DataFrame:
+    """One row ``(has_rows)``: whether ``df`` holds any row, reading at most one of them."""
+    return df.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_rows"))

@@ -7,7 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from stationflow.plans.pipeline import run_pipeline
+from stationflow.plans.end_to_end import run_pipeline
 from stationflow.session import table_name
 from tests.test_acquisition import _expected_ingest
 
