@@ -41,37 +41,43 @@ def _read_touched(spark: SparkSession, path: str, touched: list[int], batch_id:
     return stored.where(F.col(BUCKET).isin(touched) & (F.col(BATCH) != batch_id))
 
 
-def merge_latest(rows: DataFrame, versions: DataFrame, target: str, staging: str, keys: Sequence[str],
+def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, staging: str, keys: Sequence[str],
                  version: str, batch_id: int, n_buckets: int) -> None:
     """Upsert ``rows`` into ``target`` keeping, per key, only rows of its greatest version.
 
     ``versions`` holds ``(keys..., version)`` for every key the batch brings, including
     keys whose rows were all filtered out, so a newer empty version still clears older
-    rows. ``target`` holds two bucketed tables, ``rows`` and ``versions``; ``staging``
+    rows; it is then kept as a second bucketed table beside the rows. When every
+    version arrives with rows, pass ``None`` and the rows alone decide. ``staging``
     must be a folder of this run.
     """
     spark = rows.sparkSession
     bucket = bucket_of(keys, n_buckets)
-    new_rows = rows.withColumn(BUCKET, bucket).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    new_versions = (
-        versions.groupBy(*keys).agg(F.max(version).alias(version))
-        .withColumn(BUCKET, bucket).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    )
-    touched = [r[0] for r in new_versions.select(BUCKET).distinct().collect()]
+    tag = F.lit(batch_id).cast("long")
+    new_rows = rows.withColumn(BUCKET, bucket).withColumn(BATCH, tag)
+    source = new_rows if versions is None else versions.withColumn(BUCKET, bucket)
+    touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
     if not touched:
         return
     old_rows = _read_touched(spark, f"{target}/rows", touched, batch_id)
-    old_versions = _read_touched(spark, f"{target}/versions", touched, batch_id)
-    all_versions = new_versions if old_versions is None else new_versions.unionByName(old_versions)
-    latest = latest_rows(all_versions, list(keys), version)
-    latest = latest.groupBy(*keys, version, BUCKET).agg(F.max(BATCH).alias(BATCH))
     all_rows = new_rows if old_rows is None else new_rows.unionByName(old_rows)
-    renamed = [f"_k{i}" for i in range(len(keys))]
-    lv = latest.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(version).alias("_v"))
-    cond = [all_rows[k].eqNullSafe(lv[r]) for k, r in zip(keys, renamed)] + [all_rows[version] == lv["_v"]]
-    kept = all_rows.join(lv, cond, "left_semi")
-
-    for part, df in (("rows", kept), ("versions", latest)):
+    outputs = {}
+    if versions is None:
+        outputs["rows"] = latest_rows(all_rows, list(keys), version)
+    else:
+        new_versions = versions.groupBy(*keys).agg(F.max(version).alias(version)).withColumn(BUCKET, bucket)
+        new_versions = new_versions.withColumn(BATCH, tag)
+        old_versions = _read_touched(spark, f"{target}/versions", touched, batch_id)
+        all_versions = new_versions if old_versions is None else new_versions.unionByName(old_versions)
+        latest = latest_rows(all_versions, list(keys), version)
+        latest = latest.groupBy(*keys, version, BUCKET).agg(F.max(BATCH).alias(BATCH))
+        renamed = [f"_k{i}" for i in range(len(keys))]
+        lv = latest.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(version).alias("_v"))
+        cond = [all_rows[k].eqNullSafe(lv[r]) for k, r in zip(keys, renamed)] + [all_rows[version] == lv["_v"]]
+        outputs["rows"] = all_rows.join(lv, cond, "left_semi")
+        outputs["versions"] = latest
+
+    for part, df in outputs.items():
         df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
         # Read with the known schema: a batch that clears a bucket stages no files.
         staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")

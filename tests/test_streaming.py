@@ -79,24 +79,29 @@ def test_late_files_split_and_dedup(spark, tmp_path):
 
 
 def test_merge_latest_is_idempotent_and_ignores_older_writes(spark, tmp_path):
-    target, keys = str(tmp_path / "target"), ["STN", "WBAN", "YEAR"]
+    keys = ["STN", "WBAN", "YEAR"]
     t1, t2 = T0, T0 + dt.timedelta(days=1)
     first = _rows(spark, [("1", None, 1990, 19900101, 1.0, t1, "AA"), ("2", 2, 1990, 19900101, 2.0, t1, "AA")])
     newer = _rows(spark, [("1", None, 1990, 19900102, 3.0, t2, "AA"), ("1", None, 1990, 19900103, 3.0, t2, "AA")])
     older = _rows(spark, [("1", None, 1990, 19900101, 9.0, t1 - dt.timedelta(days=1), "AA")])
     equal = _rows(spark, [("2", 2, 1990, 19900102, 4.0, t1, "AA")])
 
-    def merge(df, batch_id):
-        merge_latest(df, df.select(*keys, "CREATED_AT"), target, str(tmp_path / f"s{batch_id}-{uuid.uuid4().hex}"),
-                     keys, "CREATED_AT", batch_id, 4)
-
-    merge(first, 0)
-    merge(newer, 1)
-    merge(newer, 1)  # a replayed batch changes nothing
-    merge(older, 2)
-    merge(equal, 3)
-    got = sorted((r["STN"], r["YEARMODA"], r["TEMP"]) for r in read_merged(spark, target, LOADING_COLUMNS).collect())
-    assert got == [("1", 19900102, 3.0), ("1", 19900103, 3.0), ("2", 19900101, 2.0), ("2", 19900102, 4.0)]
+    for with_versions in (True, False):
+        target = str(tmp_path / f"target-{with_versions}")
+
+        def merge(df, batch_id):
+            versions = df.select(*keys, "CREATED_AT") if with_versions else None
+            merge_latest(df, versions, target, str(tmp_path / f"s{batch_id}-{uuid.uuid4().hex}"),
+                         keys, "CREATED_AT", batch_id, 4)
+
+        merge(first, 0)
+        merge(newer, 1)
+        merge(newer, 1)  # a replayed batch changes nothing
+        merge(older, 2)
+        merge(equal, 3)
+        got = sorted((r["STN"], r["YEARMODA"], r["TEMP"])
+                     for r in read_merged(spark, target, LOADING_COLUMNS).collect())
+        assert got == [("1", 19900102, 3.0), ("1", 19900103, 3.0), ("2", 19900101, 2.0), ("2", 19900102, 4.0)]
 
 
 def test_running_country_mean_survives_restart(spark, tmp_path):
