@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.dates import month_of
 from stationflow.functions.measures import is_present, is_valid, valid_or_null
 from stationflow.functions.parsing import decimal_text
 from stationflow.operators.generations import current_silver
