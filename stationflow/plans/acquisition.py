@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from stationflow.operators.fetch import as_text, fetch_urls, year_manifest
 from stationflow.operators.generations import latest_rows
 from stationflow.operators.links import extract_archive_links as links_of
 from stationflow.session import work_dir
+from stationflow.sinks.parquet import ensure_table
 from stationflow.sources.tables import read_table
 
 FAILURE_COLUMNS = ("YEAR", "stage", "item", "status", "error")
@@ -187,20 +187,14 @@ def land_members(texts: DataFrame, root: str, landed_at: dt.datetime | None = No
     spark = texts.sparkSession
     stamp = F.lit(landed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     new = texts.select("YEAR", "member_name", "raw_name", "text", stamp.alias("landed_at"))
-    try:
-        old = spark.read.parquet(root).select("YEAR", "member_name", "raw_name", "text", "landed_at")
-    except AnalysisException:
-        old = None
-    if old is None:
-        merged = new
-    else:
-        touched = new.select("YEAR").distinct()
-        keep = old.join(F.broadcast(touched), "YEAR", "left_semi").join(
-            new.select("YEAR", "member_name"), ["YEAR", "member_name"], "left_anti"
-        )
-        staging = f"{work_dir(spark, 'land_members')}/merged"
-        new.unionByName(keep).write.mode("overwrite").partitionBy("YEAR").parquet(staging)
-        merged = spark.read.parquet(staging).select(*new.columns)
+    old = ensure_table(new, root, "YEAR").select(*new.columns)
+    touched = new.select("YEAR").distinct()
+    keep = old.join(F.broadcast(touched), "YEAR", "left_semi").join(
+        new.select("YEAR", "member_name"), ["YEAR", "member_name"], "left_anti"
+    )
+    staging = f"{work_dir(spark, 'land_members')}/merged"
+    new.unionByName(keep).write.mode("overwrite").partitionBy("YEAR").parquet(staging)
+    merged = spark.read.schema(new.schema).parquet(staging).select(*new.columns)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(root)
 
 

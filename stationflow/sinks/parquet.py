@@ -42,3 +42,14 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int]
 def read_year_partitions(spark, path: str, columns: Iterable[str] = LOADING_COLUMNS) -> DataFrame:
     """Read a ``YEAR=``-partitioned store back in the given column order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def ensure_table(like: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Create ``path`` as an empty Parquet table shaped like ``like`` unless it has data, and read it.
+
+    Appending an empty frame leaves existing files untouched and makes the folder exist,
+    so a first run reads an empty table instead of failing on a missing path.
+    """
+    writer = like.limit(0).write.mode("append")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
+    return like.sparkSession.read.schema(like.schema).parquet(path)

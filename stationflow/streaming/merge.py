@@ -16,12 +16,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.generations import latest_rows
-from stationflow.sinks.parquet import write_year_partitions
+from stationflow.sinks.parquet import ensure_table, write_year_partitions
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -33,11 +32,9 @@ def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
-def _read_touched(spark: SparkSession, path: str, touched: list[int], batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _read_touched(like: DataFrame, path: str, touched: list[int], batch_id: int) -> DataFrame:
+    """Stored rows of the touched buckets, minus anything an earlier attempt of this batch wrote."""
+    stored = ensure_table(like, path, BUCKET)
     return stored.where(F.col(BUCKET).isin(touched) & (F.col(BATCH) != batch_id))
 
 
@@ -59,16 +56,15 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
     touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    old_rows = _read_touched(spark, f"{target}/rows", touched, batch_id)
-    all_rows = new_rows if old_rows is None else new_rows.unionByName(old_rows)
+    all_rows = new_rows.unionByName(_read_touched(new_rows, f"{target}/rows", touched, batch_id))
     outputs = {}
     if versions is None:
         outputs["rows"] = latest_rows(all_rows, list(keys), version)
     else:
         new_versions = versions.groupBy(*keys).agg(F.max(version).alias(version)).withColumn(BUCKET, bucket)
         new_versions = new_versions.withColumn(BATCH, tag)
-        old_versions = _read_touched(spark, f"{target}/versions", touched, batch_id)
-        all_versions = new_versions if old_versions is None else new_versions.unionByName(old_versions)
+        all_versions = new_versions.unionByName(
+            _read_touched(new_versions, f"{target}/versions", touched, batch_id))
         latest = latest_rows(all_versions, list(keys), version)
         latest = latest.groupBy(*keys, version, BUCKET).agg(F.max(BATCH).alias(BATCH))
         renamed = [f"_k{i}" for i in range(len(keys))]
