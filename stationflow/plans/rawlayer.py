@@ -17,6 +17,7 @@ from stationflow.operators.parse import TOKENS, parse_observations, with_tokens
 from stationflow.plans.sql_common import CURRENT_LINES_CTE
 from stationflow.schema import MEASURES, OBSERVATION_LAYOUT
 from stationflow.session import work_dir
+from stationflow.sinks.parquet import write_year_partitions
 from stationflow.sources.tables import read_table
 
 RAW_COLUMNS = ("year", "file_name", "value", "landed_at")
@@ -184,7 +185,7 @@ def missing_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "YEAR", "STN", "WBAN", "YEARMODA", "value"
     )
     path = f"{work_dir(spark, 'missing_station_lines')}/quarantine"
-    missing.write.mode("overwrite").partitionBy("YEAR").parquet(path)
+    write_year_partitions(missing, path)
     return spark.read.parquet(path).select("file_name", "YEAR", "STN", "WBAN", "YEARMODA", "value")
 
 
