@@ -185,7 +185,7 @@ def land_members(texts: DataFrame, root: str, landed_at: dt.datetime | None = No
     dynamic partition overwrite, so the layer is never read and overwritten at once.
     """
     spark = texts.sparkSession
-    stamp = F.lit(landed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    stamp = F.lit(landed_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     new = texts.select("YEAR", "member_name", "raw_name", "text", stamp.alias("landed_at"))
     old = ensure_table(new, root, "YEAR").select(*new.columns)
     touched = new.select("YEAR").distinct()

@@ -19,7 +19,7 @@ from stationflow.sources.tables import read_table
 
 def run_timestamp() -> dt.datetime:
     """One audit timestamp for a whole run, so every action of the run agrees on it."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def clean_lines(lines: DataFrame, stations: DataFrame, created_at: dt.datetime | None = None,
