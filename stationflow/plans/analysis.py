@@ -543,3 +543,42 @@ SELECT STN, WBAN, YEAR, count(DISTINCT YEARMODA) AS n_days,
        min(YEARMODA) AS first_day, max(YEARMODA) AS last_day
 FROM r GROUP BY STN, WBAN, YEAR
 """
+
+
+def wind_gust_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongest sustained wind (MXSPD) and gust (GUST) per country and year, with station and day.
+
+    Over current rows, values that are NULL, NaN or the 999.9 code are skipped. Ties go
+    to the smallest YEARMODA, then the smallest STN; each pick is a plain aggregate over
+    ordered structs, so a large country-year is combined map-side.
+    """
+
+    def strongest(measure: str):
+        return F.min(F.when(is_valid(measure, measure),
+                            F.struct((-F.col(measure)).alias("k"), F.col("YEARMODA"), F.col("STN"))))
+
+    agg = current_silver(_silver(spark, data_dir)).groupBy("CTRY", "YEAR").agg(
+        strongest("MXSPD").alias("w"), strongest("GUST").alias("g")
+    )
+    return agg.where(F.col("w").isNotNull() | F.col("g").isNotNull()).select(
+        "CTRY", "YEAR",
+        (-F.col("w.k")).alias("max_wind"), F.col("w.STN").alias("max_wind_stn"), F.col("w.YEARMODA").alias("max_wind_day"),
+        (-F.col("g.k")).alias("max_gust"), F.col("g.STN").alias("max_gust_stn"), F.col("g.YEARMODA").alias("max_gust_day"),
+    )
+
+
+WIND_GUST_EXTREMES_SQL = f"""
+WITH {CURRENT_SILVER_CTE},
+w AS (SELECT CTRY, YEAR, MXSPD, STN, YEARMODA,
+             row_number() OVER (PARTITION BY CTRY, YEAR ORDER BY MXSPD DESC, YEARMODA, STN) AS r
+      FROM cur WHERE MXSPD IS NOT NULL AND NOT isnan(MXSPD) AND MXSPD <> 999.9),
+g AS (SELECT CTRY, YEAR, GUST, STN, YEARMODA,
+             row_number() OVER (PARTITION BY CTRY, YEAR ORDER BY GUST DESC, YEARMODA, STN) AS r
+      FROM cur WHERE GUST IS NOT NULL AND NOT isnan(GUST) AND GUST <> 999.9),
+k AS (SELECT DISTINCT CTRY, YEAR FROM w UNION SELECT DISTINCT CTRY, YEAR FROM g)
+SELECT k.CTRY, k.YEAR, w.MXSPD AS max_wind, w.STN AS max_wind_stn, w.YEARMODA AS max_wind_day,
+       g.GUST AS max_gust, g.STN AS max_gust_stn, g.YEARMODA AS max_gust_day
+FROM k
+LEFT JOIN w ON w.CTRY IS NOT DISTINCT FROM k.CTRY AND w.YEAR = k.YEAR AND w.r = 1
+LEFT JOIN g ON g.CTRY IS NOT DISTINCT FROM k.CTRY AND g.YEAR = k.YEAR AND g.r = 1
+"""
