@@ -2,10 +2,12 @@
 
 Reruns of the pipeline rewrite a raw file or a silver station-year with a later
 timestamp and leave the older copy in place. These operators select the current copy
-with an aggregate plus a semi-join rather than a window: the aggregate is combined
-map-side into one row per key, and the semi-join never gathers one key's rows into a
-single sort buffer, so a key holding a large share of all rows is split by adaptive
-skew handling instead of landing in one task.
+with an aggregate plus a semi-join rather than a window. The aggregate reads only the
+key and version columns and is combined map-side into one row per key; when that key
+table is small enough (checked by counting it), it is broadcast, so the full rows are
+never shuffled at all. Above the limit the semi-join shuffles, and adaptive skew
+handling splits a key holding a large share of all rows instead of giving it to one
+task.
 """
 
 from __future__ import annotations
@@ -15,20 +17,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.partitioning import spread_small_input
 from stationflow.schema import STATION_YEAR
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+# Largest key table (one row per key) broadcast for the semi-join.
+DEFAULT_KEY_TABLE_ROWS = 2_000_000
+KEY_TABLE_ROWS_CONF = "stationflow.latest.broadcastRows"
+
+
+def key_table_limit(df: DataFrame) -> int:
+    """Row limit for broadcasting a latest-version key table, from the session or the default."""
+    value = df.sparkSession.conf.get(KEY_TABLE_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_KEY_TABLE_ROWS
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], version: str,
+                key_source: DataFrame | None = None) -> DataFrame:
     """Rows whose ``version`` equals the greatest ``version`` of their key.
 
     NULL key parts are a value of their own; rows tied at the greatest version are all
-    kept, and repeated rows stay repeated.
+    kept, and repeated rows stay repeated. ``key_source`` (default ``df``) is where the
+    greatest versions are computed from, when ``df`` is a re-partitioned copy of it.
     """
     renamed = [f"_key{i}" for i in range(len(keys))]
-    latest = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
+    latest = (df if key_source is None else key_source).groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
         F.max(version).alias("_latest")
     )
+    latest = checked_broadcast(latest, key_table_limit(df))
     cond = [df[k].eqNullSafe(latest[r]) for k, r in zip(keys, renamed)]
     cond.append(df[version] == latest["_latest"])
     return df.join(latest, cond, "left_semi")
@@ -40,7 +57,7 @@ def current_raw_lines(raw_lines: DataFrame) -> DataFrame:
     The lines are spread over the cluster first when they arrive in fewer splits than
     it has cores, since parsing them is the costly per-row work that follows.
     """
-    return latest_rows(spread_small_input(raw_lines), ["file_name"], "landed_at")
+    return latest_rows(spread_small_input(raw_lines), ["file_name"], "landed_at", key_source=raw_lines)
 
 
 def current_silver(silver: DataFrame) -> DataFrame:

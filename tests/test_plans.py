@@ -26,7 +26,18 @@ def test_country_mean_reads_two_columns_with_pushed_filter(spark, data_root):
 def test_current_rows_use_an_aggregate_not_a_window(spark, data_root):
     plan = _plan(analysis.current_country_mean_temp(spark, os.path.join(data_root, "sf0.01")))
     assert "Window" not in plan
-    assert "LeftSemi" in plan and "partial_max" in plan
+    assert "partial_max" in plan
+    # The small key table is broadcast after its row count is checked, so the rows
+    # themselves are never shuffled for the semi-join.
+    assert "BroadcastHashJoin LeftSemi" in plan
+    spark.conf.set("stationflow.latest.broadcastRows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(analysis.current_country_mean_temp(spark, os.path.join(data_root, "sf0.01")))
+        assert "SortMergeJoin LeftSemi" in plan
+    finally:
+        spark.conf.unset("stationflow.latest.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_station_join_is_broadcast_after_the_size_check(spark, data_root):
@@ -36,10 +47,10 @@ def test_station_join_is_broadcast_after_the_size_check(spark, data_root):
     # With size-based broadcasting off, only the checked hint can broadcast the stations.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in _plan(cleaning.clean_raw_layer(lines, stations))
+        assert "BroadcastHashJoin Inner" in _plan(cleaning.clean_raw_layer(lines, stations))
         spark.conf.set("stationflow.broadcast.maxRows", "1")
         plan = _plan(cleaning.clean_raw_layer(lines, stations))
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert "BroadcastHashJoin Inner" not in plan and "SortMergeJoin Inner" in plan
     finally:
         spark.conf.unset("stationflow.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
