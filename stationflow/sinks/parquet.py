@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stationflow.schema import LOADING_COLUMNS
 
 
-def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int] | None = None,
-                          partition_col: str = "YEAR", written: Iterable[int] | None = None) -> None:
+def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[object] | None = None,
+                          partition_col: str = "YEAR", written: Iterable[object] | None = None) -> None:
     """Replace the ``YEAR=`` folders of ``path`` that this run covers, leaving the others.
 
     Rows are rebalanced by year before writing so a large year is split over many tasks
@@ -35,7 +35,7 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[int]
     if written is None:
         written = seen.get.get("values") or []
     empty = df.drop(partition_col).limit(0)
-    for value in sorted({int(y) for y in covered_years} - {int(w) for w in written}):
+    for value in sorted({str(y) for y in covered_years} - {str(w) for w in written}):
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 

@@ -1,7 +1,9 @@
 """Keyed upserts into a bucketed Parquet table, one micro-batch at a time.
 
 Plain Parquet has no row-level MERGE, so the target is laid out in hash buckets of its
-key (``_bucket=`` folders). A micro-batch rewrites only the buckets it touches: it reads
+key (``_bucket=`` folders), optionally within a coarse column the key determines, such
+as the year of a station-year, so that a batch of one year's files touches only that
+year's buckets. A micro-batch rewrites only the buckets it touches: it reads
 their rows and the stored key versions, keeps for every key the rows of the greatest
 version (replacing older rows, adding equal ones, ignoring older arrivals), stages the
 result in the run's own folder and swaps it in by dynamic partition overwrite.
@@ -24,32 +26,36 @@ from stationflow.sinks.parquet import ensure_table, write_year_partitions
 
 BUCKET = "_bucket"
 BATCH = "_batch"
-_BUCKET_DIR = re.compile(r"/_bucket=(-?[0-9]+)/")
+_BUCKET_DIR = re.compile(r"/_bucket=([^/]+)/")
 
 
-def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
-    """Hash bucket of the key columns (NULL parts hash as a value)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+def bucket_of(keys: Sequence[str], n_buckets: int, within: Sequence[str] = ()) -> F.Column:
+    """Bucket label of a key: ``<within values>_<hash of the key mod n_buckets>`` as text."""
+    hashed = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("string")
+    coarse = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in within]
+    return F.concat_ws("_", *coarse, hashed)
 
 
-def _read_touched(like: DataFrame, path: str, touched: list[int], batch_id: int) -> DataFrame:
+def _read_touched(like: DataFrame, path: str, touched: list[str], batch_id: int) -> DataFrame:
     """Stored rows of the touched buckets, minus anything an earlier attempt of this batch wrote."""
     stored = ensure_table(like, path, BUCKET)
     return stored.where(F.col(BUCKET).isin(touched) & (F.col(BATCH) != batch_id))
 
 
 def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, staging: str, keys: Sequence[str],
-                 version: str, batch_id: int, n_buckets: int) -> None:
+                 version: str, batch_id: int, n_buckets: int, within: Sequence[str] = ()) -> None:
     """Upsert ``rows`` into ``target`` keeping, per key, only rows of its greatest version.
 
     ``versions`` holds ``(keys..., version)`` for every key the batch brings, including
     keys whose rows were all filtered out, so a newer empty version still clears older
     rows; it is then kept as a second bucketed table beside the rows. When every
-    version arrives with rows, pass ``None`` and the rows alone decide. ``staging``
-    must be a folder of this run.
+    version arrives with rows, pass ``None`` and the rows alone decide. ``within``
+    names key columns (or columns the key determines) that lay the buckets out in
+    coarser folders; their text must be plain (digits, letters, ``-``), since it becomes
+    part of a folder name. ``staging`` must be a folder of this run.
     """
     spark = rows.sparkSession
-    bucket = bucket_of(keys, n_buckets)
+    bucket = bucket_of(keys, n_buckets, within)
     tag = F.lit(batch_id).cast("long")
     new_rows = rows.withColumn(BUCKET, bucket).withColumn(BATCH, tag)
     source = new_rows if versions is None else versions.withColumn(BUCKET, bucket)
@@ -61,7 +67,7 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
     if versions is None:
         outputs["rows"] = latest_rows(all_rows, list(keys), version)
     else:
-        new_versions = versions.groupBy(*keys).agg(F.max(version).alias(version)).withColumn(BUCKET, bucket)
+        new_versions = versions.groupBy(*keys, *within).agg(F.max(version).alias(version)).withColumn(BUCKET, bucket)
         new_versions = new_versions.withColumn(BATCH, tag)
         all_versions = new_versions.unionByName(
             _read_touched(new_versions, f"{target}/versions", touched, batch_id))
@@ -78,7 +84,7 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
         # Read with the known schema: a batch that clears a bucket stages no files.
         staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")
         # The staged buckets are known from the file listing alone, without a job.
-        present = {int(m.group(1)) for f in staged.inputFiles() if (m := _BUCKET_DIR.search(f))}
+        present = {m.group(1) for f in staged.inputFiles() if (m := _BUCKET_DIR.search(f))}
         write_year_partitions(staged, f"{target}/{part}", touched, partition_col=BUCKET, written=present)
 
 
