@@ -105,7 +105,7 @@ FROM typed JOIN stations s ON typed.STN = s.usaf
 
 
 def cleaned_rows_sql(exact_station: bool = False) -> str:
-    """The reference SQL of the cleaning job, optionally joined on both station ids."""
+    """DuckDB SQL stating the cleaning job's result, optionally joined on both station ids."""
     from stationflow.plans.sql_common import CURRENT_LINES_CTE
 
     sql = CLEANED_ROWS_SQL.format(lines=CURRENT_LINES_CTE, doubles=_typed_sql())

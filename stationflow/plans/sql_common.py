@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference queries that test the jobs on DuckDB.
+"""Shared SQL fragments of the DuckDB statements that restate the jobs' results for tests.
 
 Each fragment is a common table expression over the project's tables registered as
 views under their names.
