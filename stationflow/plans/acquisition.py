@@ -98,12 +98,14 @@ def raw_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the ingest job ---------------------------------------------------------------------
 
-def _failure(year, stage: str, item, status, error) -> list:
+def _failure(year: str, stage: str, item: F.Column, status: str | F.Column, error: F.Column) -> list[F.Column]:
+    """The failure-row columns ``(YEAR, stage, item, status, error)``."""
+    status_col = F.col(status) if isinstance(status, str) else status
     return [
-        F.col(year).cast("int").alias("YEAR") if isinstance(year, str) else year.cast("int").alias("YEAR"),
+        F.col(year).cast("int").alias("YEAR"),
         F.lit(stage).alias("stage"),
         item.alias("item"),
-        (status if not isinstance(status, str) else F.col(status)).cast("int").alias("status"),
+        status_col.cast("int").alias("status"),
         error.alias("error"),
     ]
 
