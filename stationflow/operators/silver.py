@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import is_present, is_valid
@@ -24,7 +24,7 @@ def current_valid_temp(silver: DataFrame) -> DataFrame:
     return valid_temp(current_silver(silver))
 
 
-def station_key() -> F.Column:
+def station_key() -> Column:
     """The station identity (STN, WBAN) as one value, NULL WBAN included, for distinct counts."""
     return F.struct(F.col("STN"), F.col("WBAN"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,7 +98,7 @@ def raw_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the ingest job ---------------------------------------------------------------------
 
-def _failure(year: str, stage: str, item: F.Column, status: str | F.Column, error: F.Column) -> list[F.Column]:
+def _failure(year: str, stage: str, item: Column, status: str | Column, error: Column) -> list[Column]:
     """The failure-row columns ``(YEAR, stage, item, status, error)``."""
     status_col = F.col(status) if isinstance(status, str) else status
     return [

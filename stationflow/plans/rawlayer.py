@@ -6,7 +6,7 @@ earlier copy, so every job here first selects each file's latest landing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import is_valid_date
@@ -199,7 +199,7 @@ WHERE STN NOT IN (SELECT usaf FROM stations WHERE usaf IS NOT NULL)
 RESCUED_FIELDS = ("WBAN",) + MEASURES
 
 
-def rescued_data(tokens: str = TOKENS) -> F.Column:
+def rescued_data(tokens: str = TOKENS) -> Column:
     """JSON object of the tokens that did not fit their typed field, NULL when there are none.
 
     Keys are WBAN and the twelve measures whose token is present but parsed to NULL,

@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.generations import latest_rows
@@ -29,7 +29,7 @@ BATCH = "_batch"
 _BUCKET_DIR = re.compile(r"/_bucket=([^/]+)/")
 
 
-def bucket_of(keys: Sequence[str], n_buckets: int, within: Sequence[str] = ()) -> F.Column:
+def bucket_of(keys: Sequence[str], n_buckets: int, within: Sequence[str] = ()) -> Column:
     """Bucket label of a key: ``<within values>_<hash of the key mod n_buckets>`` as text."""
     hashed = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("string")
     coarse = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in within]
