@@ -43,8 +43,9 @@ def nth_token(value: Column | str, index: int) -> Column:
     Used for the date field, whose test decides which lines are kept, so the filter
     stays cheap wherever the optimizer places it.
     """
-    field = "[^ \\t\\r\\n\\f]*"
-    sep = "[ \\t\\r\\n\\f]+"
+    # Possessive, so a line with too few tokens can't match by splitting one of them.
+    field = "[^ \\t\\r\\n\\f]*+"
+    sep = "[ \\t\\r\\n\\f]++"
     return F.regexp_extract(_col(value), f"^(?:{field}{sep}){{{index}}}({field})", 1)
 
 

@@ -106,6 +106,8 @@ def _member_batches(batches: Iterator[pa.RecordBatch], keys: list[str], content:
         for row in range(batch.num_rows):
             blob = blobs[row].as_py()
             if blob is None:
+                if decode:
+                    rows.append((row, None, None, None, "archive fetch returned no content"))
                 continue
             try:
                 members = read_tar_members(blob, suffix)
@@ -180,7 +182,7 @@ def unpack_text_members(archives: DataFrame, keys: list[str], content: str = "co
     """Tar and gunzip in one pass: one row per ``suffix`` member with its decoded ``text``.
 
     Fusing the two steps keeps member bytes inside the task that read the archive.
-    Archive failures give a row with NULL member fields; member failures a row with
-    NULL text; both carry an ``error``.
+    Archive failures, missing content included, give a row with NULL member fields;
+    member failures a row with NULL text; both carry an ``error``.
     """
     return _unpack(archives, keys, content, suffix, decode=True)

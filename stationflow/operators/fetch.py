@@ -13,6 +13,7 @@ the result once (checkpoint or write it) before several consumers read it.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DEFAULT_TASKS = 8
+
 FETCH_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("content", T.BinaryType()),
@@ -43,7 +46,7 @@ def http_get(url: str, timeout: float) -> tuple[int | None, bytes | None, str |
             return status, resp.read(), None
     except urllib.error.HTTPError as exc:
         return exc.code, None, f"HTTP {exc.code}: {exc.reason}"
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
@@ -62,26 +65,23 @@ def fetch_urls(manifest: DataFrame, url_col: str = "url", timeout: float = 60.0,
     """Add ``status``, ``content``, ``error`` and ``fetched_at`` to each manifest row.
 
     Only status 200 is a success; a non-200 status keeps its code with NULL content
-    and a network error has NULL status. ``parallelism`` sets how many tasks fetch at
-    once; ``getter`` replaces the HTTP client (for tests or another protocol).
+    and a network error has NULL status. ``parallelism`` sets how many tasks fetch, at
+    least ``DEFAULT_TASKS`` unless given; a task holds one response at a time. ``getter`` replaces the HTTP client (for tests or another protocol).
     """
-    source = manifest.repartition(parallelism) if parallelism else manifest
+    source = manifest.repartition(parallelism or max(DEFAULT_TASKS, manifest.sparkSession.sparkContext.defaultParallelism))
     out = T.StructType(list(source.schema.fields) + FETCH_FIELDS)
     names = source.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = []
-            for url in batch.column(url_col).to_pylist():
+            for row, url in enumerate(batch.column(url_col).to_pylist()):
                 status, body, error = (None, None, "no url") if url is None else getter(url, timeout)
-                results.append((status, body, error, dt.datetime.now(dt.timezone.utc)))
-            statuses, bodies, errors, times = zip(*results) if results else ((), (), (), ())
-            cols = {n: batch.column(n) for n in names}
-            cols["status"] = pa.array(statuses, pa.int32())
-            cols["content"] = pa.array(bodies, pa.binary())
-            cols["error"] = pa.array(errors, pa.string())
-            cols["fetched_at"] = pa.array(times, pa.timestamp("us", tz="UTC"))
-            yield pa.RecordBatch.from_pydict(cols)
+                cols = {n: batch.column(n).slice(row, 1) for n in names}
+                cols["status"] = pa.array([status], pa.int32())
+                cols["content"] = pa.array([body], pa.binary())
+                cols["error"] = pa.array([error], pa.string())
+                cols["fetched_at"] = pa.array([dt.datetime.now(dt.timezone.utc)], pa.timestamp("us", tz="UTC"))
+                yield pa.RecordBatch.from_pydict(cols)
 
     return source.mapInArrow(run, out)
 

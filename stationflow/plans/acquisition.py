@@ -19,6 +19,7 @@ from stationflow.functions.naming import raw_file_name
 from stationflow.operators import archives as arc
 from stationflow.operators.fetch import as_text, fetch_urls, year_manifest
 from stationflow.operators.generations import latest_rows
+from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.links import extract_archive_links as links_of
 from stationflow.session import work_dir
 from stationflow.sinks.parquet import ensure_table
@@ -135,22 +136,17 @@ def acquire(listings: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFr
     )
     # Decide which archives count from their metadata alone, so the archive bytes are
     # never shuffled: only the final join reads them, against a small key table.
-    current_meta = latest_rows(
-        archives.select("url", "status", "fetched_at", F.col("content").isNotNull().alias("has_content")),
-        ["url"], "fetched_at",
-    ).select(F.col("url").alias("archive_url"), "status", "fetched_at", "has_content")
+    current_meta = latest_rows(archives.select("url", "status", "fetched_at"), ["url"], "fetched_at").select(
+        F.col("url").alias("archive_url"), "status", "fetched_at")
     linked = wanted.join(current_meta, "archive_url", "left")
     archive_fail = linked.where(F.col("status").isNull() | (F.col("status") != 200)).select(
         *_failure("YEAR", "archive", F.col("archive_url"), "status",
                   F.when(F.col("status").isNull(), F.lit("archive was never fetched"))
                   .otherwise(F.concat(F.lit("archive fetch returned HTTP "), F.col("status").cast("string"))))
     )
-    empty_fail = linked.where((F.col("status") == 200) & ~F.col("has_content")).select(
-        *_failure("YEAR", "archive", F.col("archive_url"), "status", F.lit("archive fetch returned no content"))
-    )
-    keys = linked.where((F.col("status") == 200) & F.col("has_content")).select(
+    keys = checked_broadcast(linked.where(F.col("status") == 200).select(
         "YEAR", F.col("archive_url").alias("_url"), F.col("fetched_at").alias("_at")
-    )
+    ))
     readable = archives.join(
         keys, (archives["url"] == keys["_url"]) & (archives["fetched_at"] == keys["_at"]), "inner"
     ).select(keys["YEAR"], F.col("_url").alias("archive_url"), F.col("_at").alias("fetched_at"), "content")
@@ -163,7 +159,7 @@ def acquire(listings: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFr
                   F.lit(200), F.col("error"))
     )
     failures = (
-        listing_fail.unionByName(link_fail).unionByName(archive_fail).unionByName(empty_fail)
+        listing_fail.unionByName(link_fail).unionByName(archive_fail)
         .unionByName(tar_fail).unionByName(member_fail)
         .dropDuplicates(["stage", "item"])
     )
@@ -213,11 +209,14 @@ def ingest(listings: DataFrame, archives: DataFrame, raw_root: str, failures_roo
     return texts
 
 
+RAW_FILE_SCHEMA = "member_name string, raw_name string, text string, landed_at timestamp, YEAR int"
+
+
 def ingest_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every year from the fetched listings and archives into a new raw layer."""
     root = work_dir(spark, "ingest_years")
     ingest(_listings(spark, data_dir), _archives(spark, data_dir), f"{root}/raw", f"{root}/failures")
-    return spark.read.parquet(f"{root}/raw").select("YEAR", "member_name", "raw_name", "text")
+    return spark.read.schema(RAW_FILE_SCHEMA).parquet(f"{root}/raw").select("YEAR", "member_name", "raw_name", "text")
 
 
 def archive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,15 +227,6 @@ def archive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/failures").select(*FAILURE_COLUMNS)
 
 
-FAILURE_SCHEMA = T.StructType([
-    T.StructField("YEAR", T.IntegerType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
-
-
 # --- live fetching ----------------------------------------------------------------------
 
 def fetch_listings(spark: SparkSession, base_url: str, first_year: int, last_year: int,

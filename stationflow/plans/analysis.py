@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.measures import is_present, is_valid, valid_or_null
 from stationflow.functions.parsing import decimal_text
 from stationflow.operators.generations import current_silver
+from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.silver import current_valid_temp, present_temp, station_key
 from stationflow.plans.sql_common import CURRENT_SILVER_CTE
 from stationflow.schema import LOADING_COLUMNS, STATION
@@ -59,8 +60,13 @@ SELECT LAT, LON, CTRY, TEMP FROM silver_obs WHERE TEMP IS NOT NULL AND NOT isnan
 
 def sample_geo_points(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                       seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of the temperature points; the same input and seed give the same rows."""
-    return temp_geo_points(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of the temperature points; the same input and seed give the same rows.
+
+    A row is drawn by a hash of its place in its file, whatever the partitions are.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    drawn = _silver(spark, data_dir).withColumn("_draw", place / F.lit(2.0**64) + 0.5)
+    return geo_points_of(drawn.where(F.col("_draw") < fraction))
 
 
 # --- current rows -----------------------------------------------------------------------
@@ -208,6 +214,8 @@ def hottest_days_per_country(spark: SparkSession, data_dir: str, top: int = 3) -
         .where(F.col("rank") <= top)
         .select(F.col("CTRY").alias("_c"), F.col("TEMP").alias("_t"), "rank")
     )
+    # At most ``top`` values of each country.
+    ranked = F.broadcast(ranked)
     joined = valid.join(ranked, valid["CTRY"].eqNullSafe(ranked["_c"]) & (valid["TEMP"] == ranked["_t"]))
     return joined.select("CTRY", "rank", "STN", "WBAN", "YEARMODA", "TEMP")
 
@@ -292,6 +300,7 @@ def station_temp_anomalies(spark: SparkSession, data_dir: str, threshold: float
     stats = valid.groupBy(F.col("STN").alias("_s"), F.col("WBAN").alias("_w")).agg(
         F.avg("TEMP").alias("station_mean"), F.stddev_pop("TEMP").alias("station_std")
     ).where(F.col("station_std") > 0)
+    stats = checked_broadcast(stats.checkpoint())
     joined = valid.join(stats, (valid["STN"] == stats["_s"]) & valid["WBAN"].eqNullSafe(stats["_w"]))
     z = (F.col("TEMP") - F.col("station_mean")) / F.col("station_std")
     return (

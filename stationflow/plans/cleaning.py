@@ -79,12 +79,6 @@ def replace_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_year_partitions(spark, path)
 
 
-def parse_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fields of every dated current raw line, with its file name and no station columns."""
-    lines = current_raw_lines(read_table(spark, data_dir, "raw_lines"))
-    return parse_observations(lines, keep=["file_name"])
-
-
 def _typed_sql() -> str:
     from stationflow.plans.rawlayer import _double_sql
 

@@ -29,16 +29,6 @@ def _current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- merging landings -------------------------------------------------------------------
 
-def merge_raw_layer(layer: DataFrame, landed: DataFrame) -> DataFrame:
-    """Merge new landings into the raw layer: each file keeps only its latest landing.
-
-    Landings tied at the latest time all stay; merging again changes nothing, an older
-    landing of a known file is ignored and a new file only adds its rows.
-    """
-    both = layer.select(*RAW_COLUMNS).unionByName(landed.select(*RAW_COLUMNS))
-    return current_raw_lines(both)
-
-
 def write_raw_layer(lines: DataFrame, path: str) -> None:
     """Store the raw layer partitioned by year and clustered by file name.
 
@@ -58,8 +48,9 @@ def write_raw_layer(lines: DataFrame, path: str) -> None:
 def upsert_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landings into a year-partitioned raw layer and read the layer back."""
     path = f"{work_dir(spark, 'upsert_raw_layer')}/raw"
-    write_raw_layer(_current_lines(spark, data_dir), path)
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    lines = _current_lines(spark, data_dir).select(*RAW_COLUMNS)
+    write_raw_layer(lines, path)
+    return spark.read.schema(lines.schema).parquet(path).select(*RAW_COLUMNS)
 
 
 UPSERT_RAW_LAYER_SQL = f"""
@@ -186,7 +177,7 @@ def missing_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{work_dir(spark, 'missing_station_lines')}/quarantine"
     write_year_partitions(missing, path)
-    return spark.read.parquet(path).select("file_name", "YEAR", "STN", "WBAN", "YEARMODA", "value")
+    return spark.read.schema(missing.schema).parquet(path).select("file_name", "YEAR", "STN", "WBAN", "YEARMODA", "value")
 
 
 MISSING_STATION_LINES_SQL = f"""

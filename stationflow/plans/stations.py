@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from stationflow.operators.graph import membership_components
 from stationflow.schema import FIRST_YEAR, LAST_YEAR, REQUIRED_STATION_COLUMNS
 from stationflow.session import work_dir
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import lower_case_columns, read_table
 
 STATION_COLUMNS = ("usaf", "wban", "station_name", "ctry", "state", "icao", "lat", "lon",
                    "elev_m", "begin_date", "end_date")
 
 
+NULL_MARK = "\x01"
+
+
 # --- snapshot ---------------------------------------------------------------------------
 
 def missing_station_columns(stations: DataFrame) -> list[str]:
@@ -27,7 +30,8 @@ def missing_station_columns(stations: DataFrame) -> list[str]:
 def snapshot_stations_to(stations: DataFrame, root: str, taken_at: dt.datetime | None = None) -> bool:
     """Store ``stations`` as the new current snapshot under ``root`` if it passes the checks.
 
-    The check needs at least one row and the columns the cleaning job reads. A passing
+    The check needs at least one row and the columns the cleaning job reads. Column names
+    are stored in lower case with underscores. A passing
     list is appended as a new ``snapshot=`` partition, so the previous copy is never
     touched; a failing list writes nothing and the previous snapshot stays current.
     Returns whether the snapshot was replaced.
@@ -35,15 +39,15 @@ def snapshot_stations_to(stations: DataFrame, root: str, taken_at: dt.datetime |
     if missing_station_columns(stations) or stations.limit(1).count() == 0:
         return False
     stamp = (taken_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%fZ")
-    stations.withColumn("snapshot", F.lit(stamp)).write.mode("append").partitionBy("snapshot").parquet(root)
+    lower_case_columns(stations).withColumn("snapshot", F.lit(stamp)).write.mode("append").partitionBy("snapshot").parquet(root)
     return True
 
 
 def current_station_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The latest stored station snapshot, without the snapshot column."""
-    snaps = spark.read.parquet(root)
-    latest = snaps.agg(F.max("snapshot")).first()[0]
-    return snaps.where(F.col("snapshot") == latest).drop("snapshot")
+    latest = spark.read.parquet(root).agg(F.max("snapshot")).first()[0]
+    # Read alone, the snapshot keeps the columns that earlier ones lack.
+    return spark.read.parquet(f"{root}/snapshot={latest}")
 
 
 def snapshot_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,9 @@ def station_identity_components(spark: SparkSession, data_dir: str) -> DataFrame
     """
     pairs = read_table(spark, data_dir, "stations").select("usaf", "wban").distinct()
     nodes = pairs.select(
-        "usaf", "wban", F.concat(F.col("usaf"), F.lit("-"), F.coalesce(F.col("wban"), F.lit(""))).alias("node")
+        "usaf", "wban", F.concat(F.col("usaf"), F.lit("-"), F.coalesce(F.col("wban"), F.lit("")),
+                                 # A null and an empty id are two nodes; the mark sorts right after its name.
+                                 F.when(F.col("wban").isNull(), NULL_MARK).otherwise("")).alias("node")
     )
     memberships = nodes.select(
         "node",
@@ -142,5 +148,5 @@ def station_identity_components(spark: SparkSession, data_dir: str) -> DataFrame
     return (
         nodes.join(labels, "node")
         .join(sized, "label")
-        .select("usaf", "wban", F.col("label").alias("identity"), "n_pairs")
+        .select("usaf", "wban", F.regexp_replace("label", NULL_MARK, "").alias("identity"), "n_pairs")
     )

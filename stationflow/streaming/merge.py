@@ -10,7 +10,9 @@ result in the run's own folder and swaps it in by dynamic partition overwrite.
 
 Every written row carries the id of the batch that wrote it. A replayed batch first
 drops what its earlier attempt wrote, so a batch retried after a failure gives the
-same target as one that ran once.
+same target as one that ran once. Nothing is swapped in before all of a batch is staged;
+if it fails after that, its replay swaps the staged rows in again and reads no bucket
+that may be half replaced.
 """
 
 from __future__ import annotations
@@ -59,7 +61,10 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
     tag = F.lit(batch_id).cast("long")
     new_rows = rows.withColumn(BUCKET, bucket).withColumn(BATCH, tag)
     source = new_rows if versions is None else versions.withColumn(BUCKET, bucket)
-    touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
+    # Buckets of a complete staging by an earlier attempt of this batch, or none.
+    staged_buckets = ensure_table(source.select(BUCKET), f"{staging}/complete")
+    replayed = [r[0] for r in staged_buckets.collect()]
+    touched = replayed or [r[0] for r in source.select(BUCKET).distinct().collect()]
     if not touched:
         return
     all_rows = new_rows.unionByName(_read_touched(new_rows, f"{target}/rows", touched, batch_id))
@@ -79,8 +84,11 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
         outputs["rows"] = all_rows.join(lv, cond, "left_semi")
         outputs["versions"] = latest
 
+    if not replayed:
+        for part, df in outputs.items():
+            df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
+        spark.createDataFrame([(t,) for t in touched], f"{BUCKET} string").coalesce(1).write.mode("append").parquet(f"{staging}/complete")
     for part, df in outputs.items():
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
         # Read with the known schema: a batch that clears a bucket stages no files.
         staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")
         # The staged buckets are known from the file listing alone, without a job.
