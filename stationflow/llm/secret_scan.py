@@ -19,13 +19,13 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
 ASSIGNED_CHARS = 12
-KINDS = ("assign", "access", "hex", "account", "key", "endpoint")  # in the order of equal starts
+KINDS = ("assign", "access", "hex", "account", "key", "short", "endpoint")  # in the order of equal starts
 
-# Candidates that count only beside a complementary part.
+# Candidates that count only beside a complementary part; assigned secrets too short to be certain are others.
 ACCOUNT = r"""(?i)\b(?:user|username|login|account|client_?id|access_?key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9._@-]{3,}+"""
 KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
 ENDPOINT = r"""(?i)\b(?:https?|postgres|mysql|mongodb|redis|amqp|ftp|ssh)://[^\s"'<>]++"""
-ROLES = {"assign": "secret", "hex": "secret", "key": "secret", "access": "identity", "account": "identity", "endpoint": "endpoint"}
+ROLES = {"assign": "secret", "hex": "secret", "key": "secret", "short": "secret", "access": "identity", "account": "identity", "endpoint": "endpoint"}
 SCOPE = 200
 
 SPANS = "array<struct<start:int,rank:int,end:int>>"
@@ -88,7 +88,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
 
     base = F.array_sort(F.concat(_matches(content, ASSIGN, "assign", long_enough), _matches(content, ACCESS, "access"),
                                  _matches(content, HEX, "hex")))
-    weak = F.concat(_matches(content, ACCOUNT, "account"), _matches(content, KEY, "key"), _matches(content, ENDPOINT, "endpoint"))
+    weak = F.concat(_matches(content, ACCOUNT, "account"), _matches(content, KEY, "key"),
+                    _matches(content, ASSIGN, "short", lambda m: ~long_enough(m)), _matches(content, ENDPOINT, "endpoint"))
     found = docs.select(F.col(key).alias(key), F.xxhash64(text).alias("text_hash"), base.alias("base"), weak.alias("weak"),
                         F.md5(content.cast("binary")).alias("text_key"))
     # Candidates can only be linked where the text has at least two parts.
