@@ -124,21 +124,26 @@ def _word_labels(numbers: np.ndarray, features: np.ndarray, toxic: np.ndarray, l
     return toxic & telling[features].any(axis=1)[numbers]
 
 
-def train_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                          rows_per_class: int = 1500, max_chars: int = 50_000, least_ratio: float = 12.0, rounds: int = 40) -> ToxicityModel:
     """Train on about ``rows_per_class`` documents with label 0 and as many with 1.
 
-    They are those with the smallest hashes of ``key`` among texts of at most ``max_chars``.
-    Without rows of both labels every text gets the same low score.
+    They are those with the smallest hashes of ``key`` among ``labels`` whose texts have at
+    most ``max_chars``. Without rows of both labels every text gets the same low score.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.length(text) <= max_chars)).select(
-        F.col(label).cast("int").alias("y"), F.col(text).alias("text"), F.xxhash64(F.col(key).cast("string"), F.lit("toxic")).alias("h"))
-    counts = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
+    rated = labels.where(F.col(label).isin(0, 1)).select(
+        F.col(key).alias("rated_key"), F.col(label).cast("int").alias("y"), F.xxhash64(F.col(key).cast("string"), F.lit("toxic")).alias("h"))
+    counts = {r["y"]: r["count"] for r in rated.groupBy("y").count().collect()}
     nothing = ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -8.0, np.zeros((2, 2)), np.array([0.0, 0.0, -3.0]))
     if len(counts) < 2:
         return nothing
     share = F.when(F.col("y") == 1, min(1.0, rows_per_class / counts[1])).otherwise(min(1.0, rows_per_class / counts[0]))
-    sample = sorted(rows.where(F.col("h") / F.lit(2.0**64) + 0.5 < share).collect(), key=lambda r: (r["h"], r["y"]))
+    # About two times ``rows_per_class`` labels, so the texts need no shuffle.
+    chosen = F.broadcast(rated.where(F.col("h") / F.lit(2.0**64) + 0.5 < share))
+    texts = docs.select(F.col(key).alias("rated_key"), F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    sample = sorted(texts.join(chosen, "rated_key").select("y", "text", "h").collect(), key=lambda r: (r["h"], r["y"], r["text"]))
+    if len({r["y"] for r in sample}) < 2:
+        return nothing
 
     index, runs = WordNumbers(), []
     for r in sample:
@@ -220,7 +225,6 @@ def _held_out() -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    labelled = docs.select("doc_id", "text").where(~_held_out()).join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-    model = train_toxicity_model(labelled)
+    model = train_toxicity_model(docs, labels.where(~_held_out()))
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity(model, F.col("text")).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC_FROM).cast("int").alias("predicted"), "t.spans")
