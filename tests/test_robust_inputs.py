@@ -69,7 +69,9 @@ def test_a_snapshot_keeps_its_own_columns(spark, tmp_path):
 
 def test_broadcast_is_bounded_by_bytes(spark, monkeypatch):
     monkeypatch.setattr("stationflow.operators.joins.MAX_BROADCAST_BYTES", 100)
-    plan = lambda df: df._jdf.queryExecution().toString()
+    def plan(df):
+        return df._jdf.queryExecution().toString()
+
     assert "broadcast" in plan(checked_broadcast(spark.range(5)))
     assert "broadcast" not in plan(checked_broadcast(spark.range(5).select(F.lit("x" * 50).alias("v"))))
 
