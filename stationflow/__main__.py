@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from stationflow.plans import acquisition, analysis, cleaning, climate, end_to_end, rawlayer, stations
+from stationflow.plans import acquisition, analysis, cleaning, climate, end_to_end, neighbours, quality, rawlayer, station_list, stations
 from stationflow.session import build_session
 
-MODULES = (analysis, climate, rawlayer, cleaning, stations, acquisition, end_to_end)
+MODULES = (analysis, climate, rawlayer, cleaning, stations, station_list, quality, neighbours, acquisition, end_to_end)
 
 
 def batch_jobs() -> dict[str, object]:

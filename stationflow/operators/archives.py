@@ -12,8 +12,10 @@ Archive cells can be large; bound the rows per input batch with
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import io
+import lzma
 import sys
 import tarfile
 import zlib
@@ -31,39 +33,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Output rows are flushed once their payload passes this many bytes.
 _FLUSH_BYTES = 32 * 1024 * 1024
-_ZERO_BLOCK = b"\0" * tarfile.BLOCKSIZE
 
 
 class ArchiveError(Exception):
     """The bytes are not a complete, readable tar archive."""
 
 
+def _uncompressed(content: bytes) -> bytes:
+    """The tar bytes of an archive that may be compressed as a whole."""
+    for magic, decompress in ((b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress),
+                              (b"\xfd7zXZ\0", lzma.decompress)):
+        if content.startswith(magic):
+            return decompress(content)
+    return content
+
+
 def read_tar_members(content: bytes, suffix: str = ".gz") -> list[tuple[int, str, bytes]]:
     """``(member_no, name, bytes)`` of every member whose name ends in ``suffix``.
 
-    ``member_no`` is the 1-based position among all members, skipped ones included.
-    Raises :class:`ArchiveError` unless every member's data is present in full and the
-    end-of-archive block follows the last member.
+    The tar may be plain or compressed with gzip, bzip2 or xz. ``member_no`` is the 1-based
+    position among all members, skipped ones included. Raises :class:`ArchiveError` unless
+    every member's data is present in full; end-of-archive blocks may be missing.
     """
+    out: list[tuple[int, str, bytes]] = []
     try:
-        tf = tarfile.open(fileobj=io.BytesIO(content), mode="r:")
-        out: list[tuple[int, str, bytes]] = []
-        for no, member in enumerate(tf, start=1):
-            data = b""
-            if member.isfile():
-                handle = tf.extractfile(member)
-                data = handle.read() if handle is not None else b""
-                if len(data) != member.size:
-                    raise ArchiveError(f"member {member.name!r} is truncated")
-            if member.name.endswith(suffix) and member.isfile():
-                out.append((no, member.name, data))
-        end = tf.offset
-    except ArchiveError:
-        raise
-    except (tarfile.TarError, EOFError, OSError, ValueError) as exc:
+        with tarfile.open(fileobj=io.BytesIO(_uncompressed(content)), mode="r:") as tf:
+            for no, member in enumerate(tf, start=1):
+                if member.isfile() and member.name.endswith(suffix):
+                    out.append((no, member.name, tf.extractfile(member).read()))
+    except (tarfile.TarError, lzma.LZMAError, zlib.error, EOFError, OSError, ValueError) as exc:
         raise ArchiveError(f"unreadable tar: {exc}") from exc
-    if content[end:end + tarfile.BLOCKSIZE] != _ZERO_BLOCK:
-        raise ArchiveError("tar ends without its end-of-archive block")
     return out
 
 
@@ -186,3 +185,21 @@ def unpack_text_members(archives: DataFrame, keys: list[str], content: str = "co
     member failures a row with NULL text; both carry an ``error``.
     """
     return _unpack(archives, keys, content, suffix, decode=True)
+
+
+def readable_archives(archives: DataFrame, keys: list[str], content: str = "content") -> DataFrame:
+    """``keys`` of the archives that are complete, readable tars; no content leaves the tasks."""
+    source = archives.select(*keys, content)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for row, blob in enumerate(batch.column(content)):
+                try:
+                    read_tar_members(blob.as_py() or b"")
+                    good.append(row)
+                except ArchiveError:
+                    continue
+            yield batch.select(keys).take(pa.array(good, pa.int64()))
+
+    return source.mapInArrow(run, T.StructType([source.schema[k] for k in keys]))

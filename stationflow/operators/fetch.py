@@ -87,5 +87,8 @@ def fetch_urls(manifest: DataFrame, url_col: str = "url", timeout: float = 60.0,
 
 
 def as_text(fetched: DataFrame, content: str = "content", column: str = "html") -> DataFrame:
-    """Decode fetched bytes as UTF-8 text into ``column`` (NULL when there is no body)."""
-    return fetched.withColumn(column, F.decode(F.col(content), "UTF-8")).drop(content)
+    """Decode fetched bytes as UTF-8 text into ``column`` (NULL when there is no body).
+
+    Bytes that are not UTF-8 become replacement characters, so one odd page stops nothing.
+    """
+    return fetched.withColumn(column, F.make_valid_utf8(F.col(content).cast("string"))).drop(content)

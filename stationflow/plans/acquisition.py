@@ -10,6 +10,7 @@ failures table, and never stops the other years, archives or members.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from stationflow.functions.naming import raw_file_name
 from stationflow.operators import archives as arc
 from stationflow.operators.fetch import as_text, fetch_urls, year_manifest
-from stationflow.operators.generations import latest_rows
+from stationflow.operators.generations import key_table_limit, latest_rows
 from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.links import extract_archive_links as links_of
 from stationflow.session import work_dir
@@ -111,11 +112,21 @@ def _failure(year: str, stage: str, item: Column, status: str | Column, error: C
     ]
 
 
+def unpacking_failures(unpacked: DataFrame) -> DataFrame:
+    """Failure rows of the archives and members that could not be read."""
+    bad = unpacked.where(F.col("error").isNotNull())
+    archives = bad.where(F.col("member_name").isNull()).select(
+        *_failure("YEAR", "archive", F.col("archive_url"), F.lit(200), F.col("error")))
+    members = bad.where(F.col("member_name").isNotNull()).select(
+        *_failure("YEAR", "member", F.concat_ws("#", "archive_url", "member_name"), F.lit(200), F.col("error")))
+    return archives.unionByName(members)
+
+
 def acquire(listings: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Follow the current listings to their current archives and unpack the members.
 
     Returns ``(members, failures)``: members are ``(YEAR, archive_url, fetched_at,
-    member_no, member_name, text, error)`` rows of readable archives, failures the
+    member_no, member_name, text, error, row_id)`` rows of readable archives, failures the
     listing, link, archive and member failures in ``FAILURE_COLUMNS``.
     """
     current_pages = latest_rows(listings, ["url"], "fetched_at")
@@ -150,28 +161,27 @@ def acquire(listings: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFr
     readable = archives.join(
         keys, (archives["url"] == keys["_url"]) & (archives["fetched_at"] == keys["_at"]), "inner"
     ).select(keys["YEAR"], F.col("_url").alias("archive_url"), F.col("_at").alias("fetched_at"), "content")
-    unpacked = arc.unpack_text_members(readable, ["YEAR", "archive_url", "fetched_at"]).checkpoint()
-    tar_fail = unpacked.where(F.col("member_name").isNull()).select(
-        *_failure("YEAR", "archive", F.col("archive_url"), F.lit(200), F.col("error"))
-    )
-    member_fail = unpacked.where(F.col("member_name").isNotNull() & F.col("error").isNotNull()).select(
-        *_failure("YEAR", "member", F.concat(F.col("archive_url"), F.lit("#"), F.col("member_name")),
-                  F.lit(200), F.col("error"))
-    )
+    unpacked = arc.unpack_text_members(readable, ["YEAR", "archive_url", "fetched_at"]).withColumn(
+        "row_id", F.monotonically_increasing_id()).checkpoint()
     failures = (
         listing_fail.unionByName(link_fail).unionByName(archive_fail)
-        .unionByName(tar_fail).unionByName(member_fail)
+        .unionByName(unpacking_failures(unpacked))
         .dropDuplicates(["stage", "item"])
     )
     members = unpacked.where(F.col("member_name").isNotNull() & F.col("error").isNull())
     return members, failures
 
 
-def latest_member_texts(members: DataFrame) -> DataFrame:
-    """One text per (YEAR, member_name): from the latest-fetched archive, then the later member."""
-    pick = F.max_by(F.col("text"), F.struct(F.col("fetched_at"), F.col("member_no")))
-    return members.groupBy("YEAR", "member_name").agg(pick.alias("text")).select(
-        "YEAR", "member_name", raw_file_name("YEAR", "member_name").alias("raw_name"), "text"
+def last_member_texts(members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One text per (YEAR, member_name): the last of its copies by ``order``.
+
+    The copies are chosen by name and place alone and found again by ``row_id``, so no text
+    is shuffled.
+    """
+    last = members.groupBy("YEAR", "member_name").agg(F.max(F.struct(*order, "row_id")).alias("last"))
+    chosen = checked_broadcast(last.select("last.row_id"), key_table_limit(members))
+    return members.join(chosen, "row_id", "left_semi").select(
+        "YEAR", "member_name", "archive_url", raw_file_name("YEAR", "member_name").alias("raw_name"), "text"
     )
 
 
@@ -179,37 +189,37 @@ def land_members(texts: DataFrame, root: str, landed_at: dt.datetime | None = No
     """Land member texts in the raw layer at ``root``, partitioned by YEAR.
 
     Same-named members of a touched year are replaced and its other members kept. The
-    merged years are first written to a staging folder of this run, then swapped in by
-    dynamic partition overwrite, so the layer is never read and overwritten at once.
+    kept ones are first copied to a staging folder of this run, then written with the new
+    ones by dynamic partition overwrite, so the layer is never read and overwritten at once.
     """
     spark = texts.sparkSession
     stamp = F.lit(landed_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    new = texts.select("YEAR", "member_name", "raw_name", "text", stamp.alias("landed_at"))
+    new = texts.select("YEAR", "member_name", "archive_url", "raw_name", "text", stamp.alias("landed_at"))
     old = ensure_table(new, root, "YEAR").select(*new.columns)
     touched = new.select("YEAR").distinct()
     keep = old.join(F.broadcast(touched), "YEAR", "left_semi").join(
         new.select("YEAR", "member_name"), ["YEAR", "member_name"], "left_anti"
     )
-    staging = f"{work_dir(spark, 'land_members')}/merged"
-    new.unionByName(keep).write.mode("overwrite").partitionBy("YEAR").parquet(staging)
-    merged = spark.read.schema(new.schema).parquet(staging).select(*new.columns)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(root)
+    staging = f"{work_dir(spark, 'land_members')}/kept"
+    keep.write.partitionBy("YEAR").parquet(staging)
+    kept = spark.read.schema(new.schema).parquet(staging).select(*new.columns)
+    new.unionByName(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(root)
 
 
 def ingest(listings: DataFrame, archives: DataFrame, raw_root: str, failures_root: str,
            landed_at: dt.datetime | None = None) -> DataFrame:
     """Land the members of the current archives in the raw layer and record the failures.
 
-    Returns the landed ``(YEAR, member_name, raw_name, text)`` rows of this run.
+    Returns the landed ``(YEAR, member_name, archive_url, raw_name, text)`` rows of this run.
     """
     members, failures = acquire(listings, archives)
-    texts = latest_member_texts(members).checkpoint()
+    texts = last_member_texts(members, ["fetched_at", "member_no"])
     land_members(texts, raw_root, landed_at)
     failures.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(failures_root)
     return texts
 
 
-RAW_FILE_SCHEMA = "member_name string, raw_name string, text string, landed_at timestamp, YEAR int"
+RAW_FILE_SCHEMA = "member_name string, archive_url string, raw_name string, text string, landed_at timestamp, YEAR int"
 
 
 def ingest_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,3 +260,67 @@ def fetch_linked_archives(listings: DataFrame, parallelism: int | None = None,
     return fetch_urls(wanted, timeout=timeout, parallelism=parallelism).select(
         "YEAR", "url", "status", "content", "fetched_at", "error"
     )
+
+
+Fetch = Callable[[DataFrame], DataFrame]
+
+
+def download(pages: DataFrame, raw_root: str, failures_root: str, fetch: Fetch = fetch_urls,
+             landed_at: dt.datetime | None = None) -> DataFrame:
+    """From the urls of year listings to the raw layer: request pages and archives, unpack, land.
+
+    ``pages`` has ``YEAR``, ``url`` and the ``folder`` url that the page's links start from.
+    ``fetch`` adds ``status``, ``content``, ``error`` and ``fetched_at`` to rows with a ``url``.
+    Of a name met repeatedly in a year, the last copy that decodes lands, in order of page
+    url, line and member. Whatever cannot be fetched or read becomes a failure row and loses
+    only itself. Returns the landed rows of this run.
+    """
+    listings = as_text(fetch(pages)).checkpoint()
+    answered = (F.col("status") == 200) & F.col("html").isNotNull()
+    links = links_of(listings.where(answered).select("YEAR", "url", "folder", "html"))
+    place = F.max(F.struct(F.col("url").alias("page_url"), "line_no")).alias("place")
+    wanted = links.where("link is not null").groupBy("YEAR", F.concat("folder", "link").alias("archive_url")).agg(place)
+    answers = fetch(wanted.select("YEAR", F.col("archive_url").alias("url"), "place.page_url", "place.line_no"))
+    answers = answers.select("YEAR", F.col("url").alias("archive_url"), "page_url", "line_no", "status", "content",
+                             F.col("error").alias("fetch_error"))
+    unpacked = arc.unpack_text_members(answers, [c for c in answers.columns if c != "content"]).withColumn(
+        "row_id", F.monotonically_increasing_id()).checkpoint()
+
+    no_answer = F.coalesce("fetch_error", F.lit("answer without content"))
+    fetched = F.col("fetch_error").isNull() & F.col("status").eqNullSafe(200)
+    failures = (
+        listings.where(~F.coalesce(answered, F.lit(False))).withColumnRenamed("error", "fetch_error")
+        .select(*_failure("YEAR", "listing", F.col("url"), "status", no_answer))
+        .unionByName(links.where("link is null").select(
+            *_failure("YEAR", "link", F.concat_ws("#", "url", "line_no"), F.lit(None), F.col("error"))))
+        .unionByName(unpacked.where(~fetched).select(
+            *_failure("YEAR", "archive", F.col("archive_url"), "status", no_answer)))
+        .unionByName(unpacking_failures(unpacked.where(fetched)))
+    )
+    failures.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(failures_root)
+    texts = last_member_texts(unpacked.where("text is not null"), ["page_url", "line_no", "member_no"])
+    land_members(texts, raw_root, landed_at)
+    return texts
+
+
+def archives_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked archives that are new, never arrived whole, or changed since their last good fetch."""
+    pages = latest_rows(_listings(spark, data_dir), ["url"], "fetched_at").where("status = 200 and html is not null")
+    linked = links_of(pages.select("YEAR", "url", "html")).where("link is not null").groupBy("YEAR", "archive_url").agg(
+        F.max("modified").alias("modified")).checkpoint()
+    archives = _archives(spark, data_dir)
+    # Only contents of linked archives are opened, in the tasks that read them.
+    urls = checked_broadcast(linked.select(F.col("archive_url").alias("url")).distinct())
+    tries = archives.where((F.col("status") == 200) & F.col("content").isNotNull()).join(urls, "url", "left_semi")
+    good = arc.readable_archives(tries, ["url", "fetched_at"]).groupBy("url").agg(F.max("fetched_at").alias("last_good_at"))
+    known = archives.select("url").distinct().join(good, "url", "left").withColumn("known", F.lit(True))
+    reason = (
+        F.when(F.col("known").isNull(), "new")
+        .when(F.col("last_good_at").isNull(), "failed")
+        .when(F.col("modified") > F.col("last_good_at"), "changed")
+    )
+    return (
+        linked.join(known, F.col("archive_url") == F.col("url"), "left")
+        .select("YEAR", "archive_url", reason.alias("reason"), "modified", "last_good_at")
+        .where("reason is not null")
+    )

@@ -14,7 +14,7 @@ from stationflow.operators.parse import parse_observations
 from stationflow.schema import LOADING_COLUMNS, OBSERVATION_LAYOUT
 from stationflow.session import work_dir
 from stationflow.sinks.parquet import read_year_partitions, write_year_partitions
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import read_table, scan_year_text_files, stored_years
 
 
 def run_timestamp() -> dt.datetime:
@@ -55,6 +55,22 @@ def clean_years_to(spark: SparkSession, raw_lines: DataFrame, stations: DataFram
     return covered
 
 
+def clean_stored_files_to(spark: SparkSession, raw_root: str, stations: DataFrame, silver_path: str,
+                          years: Sequence[int] | None = None,
+                          created_at: dt.datetime | None = None) -> tuple[list[int], list[int]]:
+    """Clean the raw text files in the year folders of ``raw_root`` and replace their silver years.
+
+    Returns the years cleaned and the requested ``years`` (all by default) that have no raw
+    files; those leave no silver folder.
+    """
+    stored = stored_years(spark, raw_root)
+    wanted = stored if years is None else sorted(set(years))
+    covered = [year for year in wanted if year in stored]
+    lines = scan_year_text_files(spark, raw_root).where(F.col("year").isin(covered))
+    write_year_partitions(clean_lines(lines, stations, created_at), silver_path, covered)
+    return covered, [year for year in wanted if year not in stored]
+
+
 def clean_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current raw layer into a new year-partitioned silver store and read it back."""
     path = f"{work_dir(spark, 'clean_years')}/silver"

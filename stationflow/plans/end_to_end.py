@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.plans.acquisition import ingest
+from stationflow.operators.fetch import fetch_urls
+from stationflow.plans.acquisition import Fetch, download, ingest
 from stationflow.plans.analysis import country_mean_temp_of, geo_points_of
 from stationflow.plans.cleaning import clean_lines, run_timestamp
+from stationflow.plans.station_list import refresh_station_list_to
 from stationflow.plans.stations import current_station_snapshot, missing_station_columns, snapshot_stations_to
 from stationflow.schema import LOADING_SCHEMA
 from stationflow.session import table_name, work_dir
@@ -56,6 +58,27 @@ def run_pipeline(spark: SparkSession, listings: DataFrame, archives: DataFrame,
     else:
         raise ValueError(f"station list rejected: missing {missing_station_columns(stations)} or no rows")
     texts = ingest(listings, archives, f"{root}/raw", f"{root}/failures", landed_at=stamp)
+    return clean_load_analyse(texts, station_list, root, serving_table, stamp)
+
+
+def run_pipeline_from_urls(pages: DataFrame, station_urls: DataFrame, root: str, serving_table: str,
+                           fetch: Fetch = fetch_urls, created_at: dt.datetime | None = None) -> PipelineResult:
+    """Like :func:`run_pipeline`, but everything is requested by url through ``fetch``.
+
+    ``pages`` are the year listings (see :func:`stationflow.plans.acquisition.download`),
+    ``station_urls`` the ``url`` of every file of the station list. A station file that cannot
+    be fetched keeps its stored records.
+    """
+    stamp = created_at or run_timestamp()
+    station_list = refresh_station_list_to(fetch(station_urls), f"{root}/stations", f"{root}/station_failures", stamp)
+    texts = download(pages, f"{root}/raw", f"{root}/failures", fetch, landed_at=stamp)
+    return clean_load_analyse(texts, station_list, root, serving_table, stamp)
+
+
+def clean_load_analyse(texts: DataFrame, station_list: DataFrame, root: str, serving_table: str,
+                       stamp: dt.datetime) -> PipelineResult:
+    """Clean landed texts into silver, load it through the stream and analyse this run's rows."""
+    spark = texts.sparkSession
     covered = [r[0] for r in texts.select("YEAR").distinct().collect()]
     silver = clean_lines(member_lines(texts), station_list, created_at=stamp)
     write_year_partitions(silver, f"{root}/silver", covered)

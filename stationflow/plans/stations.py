@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.graph import membership_components
-from stationflow.schema import FIRST_YEAR, LAST_YEAR, REQUIRED_STATION_COLUMNS
+from stationflow.schema import FIRST_YEAR, LAST_YEAR, REQUIRED_STATION_COLUMNS, STATION_HEADER
 from stationflow.session import work_dir
 from stationflow.sources.tables import lower_case_columns, read_table
 
-STATION_COLUMNS = ("usaf", "wban", "station_name", "ctry", "state", "icao", "lat", "lon",
-                   "elev_m", "begin_date", "end_date")
-
+STATION_COLUMNS = tuple(STATION_HEADER)
 
 NULL_MARK = "\x01"
 

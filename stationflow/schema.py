@@ -78,3 +78,9 @@ LAST_YEAR = 2023
 
 # Columns the cleaning job needs from the station list (compared ignoring case).
 REQUIRED_STATION_COLUMNS: tuple[str, ...] = ("usaf", "ctry", "state", "station_name", "lat", "lon")
+
+# Header names of the published station list files, by stored column.
+STATION_HEADER: dict[str, str] = {
+    "usaf": "USAF", "wban": "WBAN", "station_name": "STATION NAME", "ctry": "CTRY", "state": "STATE",
+    "icao": "ICAO", "lat": "LAT", "lon": "LON", "elev_m": "ELEV(M)", "begin_date": "BEGIN", "end_date": "END",
+}

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stationflow.schema import LOADING_COLUMNS
+from stationflow.schema import LOADING_COLUMNS, LOADING_SCHEMA
 
 
 def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[object] | None = None,
@@ -41,7 +41,7 @@ def write_year_partitions(df: DataFrame, path: str, covered_years: Iterable[obje
 
 def read_year_partitions(spark, path: str, columns: Iterable[str] = LOADING_COLUMNS) -> DataFrame:
     """Read a ``YEAR=``-partitioned store back in the given column order."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(LOADING_SCHEMA).parquet(path).select(*columns)
 
 
 def ensure_table(like: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The year of a stored file: the name of its folder.
+YEAR_FOLDER = r"/(?:year=)?([0-9]{4})/[^/]+$"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder of parts)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -32,14 +36,21 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
 
 
 def scan_year_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """Raw text files under ``<root>/<year>/`` as ``(year, file_name, value)`` lines.
+    """Raw text files under ``<root>/<year>/`` or ``<root>/year=<year>/`` as ``(year, file_name, value)`` lines.
 
-    The year is taken from the folder of each file, so one job reads every year;
+    A line ends at ``\\n``, ``\\r\\n`` or ``\\r``. The year is taken from the folder of each file, so one job reads every year;
     ``file_name`` is the path below ``root``.
     """
     lines = spark.read.text(f"{root.rstrip('/')}/*/*").select("value", F.col("_metadata.file_path").alias("_path"))
     return lines.select(
-        F.regexp_extract("_path", r"/([0-9]{4})/[^/]+$", 1).cast("int").alias("year"),
-        F.regexp_extract("_path", r"([0-9]{4}/[^/]+)$", 1).alias("file_name"),
+        F.regexp_extract("_path", YEAR_FOLDER, 1).cast("int").alias("year"),
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
         "value",
     )
+
+
+def stored_years(spark: SparkSession, root: str) -> list[int]:
+    """Years that have raw text files under ``root``, from the file names alone."""
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
+    years = files.select(F.regexp_extract("path", YEAR_FOLDER, 1).try_cast("int").alias("year")).distinct()
+    return sorted(r[0] for r in years.collect() if r[0] is not None)
