@@ -8,16 +8,19 @@ on the group key and a final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import is_present, is_valid, valid_or_null
 from stationflow.functions.parsing import decimal_text
-from stationflow.operators.generations import current_silver
+from stationflow.operators.generations import current_silver, semi_join_on_keys
 from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.silver import current_valid_temp, present_temp, station_key
 from stationflow.plans.sql_common import CURRENT_SILVER_CTE
-from stationflow.schema import LOADING_COLUMNS, STATION
+from stationflow.schema import LOADING_COLUMNS, MEASURES, STATION
 from stationflow.sources.tables import read_table
 
 
@@ -164,15 +167,27 @@ FROM valid GROUP BY CTRY, YEARMODA
 """
 
 
+def rows_at_extremes(rows: DataFrame, keys: list[str], extremes: list[Column], columns: list[str]) -> DataFrame:
+    """The rows that hold one of their group's ``extremes`` in the column at the same place of ``columns``."""
+    groups = [f"_key{i}" for i in range(len(keys))]
+    best = [f"_best{i}" for i in range(len(extremes))]
+    found = checked_broadcast(rows.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, groups)]).agg(
+        *[e.alias(b) for e, b in zip(extremes, best)]))
+    same_group = [rows[k].eqNullSafe(found[g]) for k, g in zip(keys, groups)]
+    holds = reduce(or_, [rows[c] == found[b] for c, b in zip(columns, best)])
+    return rows.join(found, [*same_group, holds], "left_semi")
+
+
 def country_temp_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hottest and coldest valid reading per country, with the station and day of each.
 
-    Ties go to the smallest YEARMODA, then the smallest STN. Both are ordinary
-    aggregates over ordered structs, so a large country is combined map-side.
+    Ties go to the smallest YEARMODA, then the smallest STN. They are broken among the
+    rows at a country's extremes only, which a hash aggregate finds first.
     """
     hot = F.min(F.struct((-F.col("TEMP")).alias("k"), F.col("YEARMODA"), F.col("STN")))
     cold = F.min(F.struct(F.col("TEMP").alias("k"), F.col("YEARMODA"), F.col("STN")))
-    agg = current_valid_temp(_silver(spark, data_dir)).groupBy("CTRY").agg(hot.alias("h"), cold.alias("c"))
+    extreme = rows_at_extremes(current_valid_temp(_silver(spark, data_dir)), ["CTRY"], [F.max("TEMP"), F.min("TEMP")], ["TEMP", "TEMP"])
+    agg = extreme.groupBy("CTRY").agg(hot.alias("h"), cold.alias("c"))
     return agg.select(
         "CTRY",
         (-F.col("h.k")).alias("max_temp"),
@@ -412,7 +427,6 @@ def sentinel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     is then unpivoted to one row per measure.
     """
     from stationflow.functions.measures import is_sentinel
-    from stationflow.schema import MEASURES
 
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m in MEASURES:
@@ -489,30 +503,15 @@ def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys (STN, WBAN, YEARMODA) seen more than once, with distinct versions and files.
 
     Most keys occur once, so the row count per key comes first (combined map-side) and
-    only the rows of repeated keys go on to the two distinct counts, each a two-level
-    aggregate over that much smaller set.
+    only the rows of repeated keys go on to the distinct counts, both in one aggregate.
     """
-    from stationflow.operators.generations import semi_join_on_keys
-    from stationflow.schema import MEASURES
-
     keys = ["STN", "WBAN", "YEARMODA"]
     silver = _silver(spark, data_dir)
     repeated = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
-    rows = semi_join_on_keys(silver, repeated, keys)
-    version = F.struct(*[F.col(m) for m in MEASURES], F.col("FRSHTT")).alias("_version")
-    versions = rows.select(*keys, version).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_versions"))
-    files = rows.select(*keys, "file_path").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_files"))
-    both = _join_keys(_join_keys(repeated, versions, keys), files, keys)
-    return both.select(*keys, "n_rows", "n_versions", "n_files")
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` with NULL key parts equal, keeping the left key columns."""
-    renamed = [f"_r{i}" for i in range(len(keys))]
-    r = right.select(*[F.col(k).alias(n) for k, n in zip(keys, renamed)],
-                     *[c for c in right.columns if c not in keys])
-    joined = left.join(r, [left[k].eqNullSafe(r[n]) for k, n in zip(keys, renamed)], "inner")
-    return joined.drop(*renamed)
+    version = F.struct(*MEASURES, "FRSHTT")
+    return semi_join_on_keys(silver, repeated, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(version).alias("n_versions"),
+        F.count_distinct("file_path").alias("n_files"))
 
 
 DUPLICATE_OBSERVATIONS_SQL = """
@@ -558,15 +557,17 @@ def wind_gust_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongest sustained wind (MXSPD) and gust (GUST) per country and year, with station and day.
 
     Over current rows, values that are NULL, NaN or the 999.9 code are skipped. Ties go
-    to the smallest YEARMODA, then the smallest STN; each pick is a plain aggregate over
-    ordered structs, so a large country-year is combined map-side.
+    to the smallest YEARMODA, then the smallest STN, among the rows at the extremes only.
     """
 
     def strongest(measure: str):
         return F.min(F.when(is_valid(measure, measure),
                             F.struct((-F.col(measure)).alias("k"), F.col("YEARMODA"), F.col("STN"))))
 
-    agg = current_silver(_silver(spark, data_dir)).groupBy("CTRY", "YEAR").agg(
+    measures = ["MXSPD", "GUST"]
+    extreme = rows_at_extremes(current_silver(_silver(spark, data_dir)), ["CTRY", "YEAR"],
+                               [F.max(valid_or_null(m, m)) for m in measures], measures)
+    agg = extreme.groupBy("CTRY", "YEAR").agg(
         strongest("MXSPD").alias("w"), strongest("GUST").alias("g")
     )
     return agg.where(F.col("w").isNotNull() | F.col("g").isNotNull()).select(

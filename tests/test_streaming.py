@@ -127,7 +127,8 @@ def test_clean_landings_replaces_relanded_files(spark, tmp_path):
     stations = spark.createDataFrame([("000010", "AA", None, "ALPHA", "+1", "+2")],
                                      "usaf string, ctry string, state string, station_name string, lat string, lon string")
     first = [(1990, "1990/a", "000010 99999 19900101 50.0", T0), (1990, "1990/a", "000010 99999 19900102 52.0", T0),
-             (1990, "1990/b", "000010 99999 19900101 40.0", T0)]
+             (1990, "1990/b", "000010 99999 19900101 40.0", T0), (1990, "1990/c", "000010 99999 19900103 30.0", T0)]
+    moved = [(1991, "1990/c", "000010 99999 19900103 31.0", T0 + dt.timedelta(days=1))]
     again = [(1990, "1990/a", "STN header only", T0 + dt.timedelta(days=2))]
     stale = [(1990, "1990/b", "000010 99999 19900105 99.0", T0 - dt.timedelta(days=2))]
     schema = "year int, file_name string, value string, landed_at timestamp"
@@ -137,11 +138,11 @@ def test_clean_landings_replaces_relanded_files(spark, tmp_path):
                               f"{root}/staging", f"{root}/ckpt", n_buckets=4)
         q.awaitTermination()
 
-    for i, rows in enumerate([first, again, stale]):
+    for i, rows in enumerate([first, moved, again, stale]):
         _drop(spark.createDataFrame(rows, schema), f"{root}/drop/w{i}")
         run()
     got = [(r["YEARMODA"], r["TEMP"]) for r in read_merged(spark, f"{root}/target", LOADING_COLUMNS).collect()]
-    assert got == [(19900101, 40.0)]
+    assert sorted(got) == [(19900101, 40.0), (19900103, 31.0)]
 
 
 def test_landing_windows_count_files_and_lines(spark, tmp_path):
