@@ -116,15 +116,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` (all columns) with every reported span of the text replaced by ``mask``."""
-    found = find_secrets(docs, text=text).where(F.size("spans") > 0).groupBy("text_hash").agg(F.first("spans").alias("secret_spans"))
-    joined = docs.withColumn("secret_text_hash", F.xxhash64(text)).join(found, F.col("secret_text_hash") == F.col("text_hash"), "left")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    found = find_secrets(docs, text=text).where(F.size("spans") > 0).groupBy("text_hash").agg(F.first("spans").alias("spans"))
+    joined = docs.join(found, F.xxhash64(docs[text]) == found["text_hash"], "left")
+    content, start = docs[text], F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
         """The text before the span and a mask; a span that overlaps the last one extends it."""
-        before = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
+        before = F.substring(content, state["at"] + 1, span["start"] - state["at"])
         out = F.when((span["start"] >= state["at"]), F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
-    masked = F.aggregate("secret_spans", start, cut, lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return joined.withColumn(text, F.when(F.col("secret_spans").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
+    masked = F.aggregate(found["spans"], start, cut, lambda s: F.concat(s["out"], F.substring(content, s["at"] + 1, F.length(content))))
+    masked = F.when(found["spans"].isNull(), content).otherwise(masked).alias(text)
+    return joined.select(*[masked if c == text else docs[c] for c in docs.columns])

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import decontamination, language, secret_scan, simhash, toxicity
 
-DOCS = "doc_id long, text string, lang string, score double, fingerprint string, component_id long, spans string"
+DOCS = "doc_id long, text string, lang string, score double, fingerprint string, component_id long, spans string, text_hash long, fp long, words string, share long"
 
 
 def documents(spark, rows):
     """Documents with extra columns named like those the operators return."""
-    return spark.createDataFrame([(i, t, lang, 0.5, "x", 9, "y") for i, t, lang in rows], DOCS)
+    return spark.createDataFrame([(i, t, lang, 0.5, "x", 9, "y", 1, 2, "z", 3) for i, t, lang in rows], DOCS)
 
 
 def sentences(words: str, n: int, seed: int) -> list[str]:
