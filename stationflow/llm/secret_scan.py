@@ -27,28 +27,72 @@ KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-
 ENDPOINT = r"""(?i)\b(?:https?|postgres|mysql|mongodb|redis|amqp|ftp|ssh)://[^\s"'<>]++"""
 ROLES = {"assign": "secret", "hex": "secret", "key": "secret", "short": "secret", "access": "identity", "account": "identity", "endpoint": "endpoint"}
 SCOPE = 200
+BLOCK = 128  # spans handled at once where time grows with the square of their number
 
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body or its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine) -> Column:
+    """Each element of an integer array combined with all before it.
+
+    An aggregate copies its state at every element, so this runs within blocks and then over
+    their last values; texts with very many matches would take quadratic time otherwise.
+    """
+    def after(before: Column, x: Column) -> Column:
+        return F.coalesce(combine(before, x), x)
+
+    def last(v: Column) -> Column:
+        return F.get(v, F.size(v) - 1)
+
+    def within(v: Column) -> Column:
+        return F.aggregate(v, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(after(last(done), x))))
+
+    def joined(blocks: Column) -> Column:
+        return _let(within(F.transform(blocks, last)), lambda ends: F.flatten(F.transform(
+            blocks, lambda block, k: F.transform(block, lambda x: after(F.get(ends, k - 1), x)))))
+
+    blocks = _let(values, lambda v: F.transform(
+        F.sequence(F.lit(0), (F.size(v) / BLOCK).cast("int")), lambda k: within(F.slice(v, k * BLOCK + 1, BLOCK))))
+    return _let(blocks, joined)
+
+
 def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Spans (``start``, ``rank`` of the kind, ``end``) of the pattern's matches, in code points.
 
     ``keep`` decides on the matched string.
     """
+    def spans(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        ends = _running(F.zip_with(between, found, lambda before, m: F.length(before) + F.length(m)), lambda x, y: x + y)
+
+        def span(m: Column, end: Column) -> Column:
+            placed = F.struct((end - F.length(m)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
+            return F.when(keep(m), placed) if keep else placed
+
+        return F.filter(F.zip_with(found, ends, span), lambda s: s.isNotNull()).cast(SPANS)
+
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    return F.when(text.rlike(pattern), _let(found, spans)).otherwise(F.array().cast(SPANS))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["before"])
-        end = begin + F.length(pair["found"])
-        span = F.array(F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")))
-        added = F.concat(state["spans"], span)
-        return F.struct(end.alias("at"), (F.when(keep(pair["found"]), added).otherwise(state["spans"]) if keep else added).alias("spans"))
 
-    pairs = F.arrays_zip(between.alias("before"), found.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(F.array().cast(SPANS))
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted spans without the candidates that overlap a certain one, which add nothing."""
+    def certain(s: Column) -> Column:
+        return s["rank"] < KINDS.index("account")
+
+    def chosen(s: Column) -> Column:
+        ended = _running(F.transform(s, lambda x: F.when(certain(x), x["end"]).otherwise(0)), F.greatest)
+        follows = F.reverse(_running(F.reverse(F.transform(s, lambda x: F.when(certain(x), x["start"]).otherwise(2**31 - 1))), F.least))
+        around = F.arrays_zip(s.alias("span"), ended.alias("ended"), follows.alias("follows"))
+        free = F.filter(around, lambda x: certain(x["span"]) | (x["ended"] <= x["span"]["start"]) & (x["follows"] >= x["span"]["end"]))
+        return F.transform(free, lambda x: x["span"])
+
+    return _let(spans, chosen)
 
 
 def _listed(spans: Column) -> Column:
@@ -97,10 +141,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
     alone = found.where("text_key is null").select(key, "text_hash", "base", F.col("base").alias("spans"))
     several = found.where("text_key is not null")
     joined = several.join(_linked_candidates(several, scope), "text_key", "left")
-    # A candidate that overlaps a certain span adds nothing.
-    extra = F.filter(F.coalesce("linked", F.array().cast(SPANS)), lambda w: ~F.exists(
-        "base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    return alone.unionByName(joined.select(key, "text_hash", "base", F.array_sort(F.concat("base", extra)).alias("spans")))
+    spans = _without_overlaps(F.array_sort(F.concat("base", F.coalesce("linked", F.array().cast(SPANS)))))
+    return alone.unionByName(joined.select(key, "text_hash", "base", spans.alias("spans")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +156,38 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of the sorted spans; those that overlap share one.
+
+    What stands between the masks is cut out of the text in blocks, since finding a code
+    point means reading the text from its start.
+    """
+    def pieces(s: Column) -> Column:
+        """``start`` and ``end`` of the texts around the masks."""
+        def around(ends: Column) -> Column:
+            before = F.transform(s, lambda x, k: F.struct(F.coalesce(F.get(ends, k - 1), F.lit(0)).alias("start"), x["start"].alias("end")))
+            rest = F.struct(F.element_at(ends, -1).alias("start"), F.length(text).alias("end"))
+            return F.concat(F.filter(before, lambda p: p["start"] <= p["end"]), F.array(rest))
+
+        return _let(_running(F.transform(s, lambda x: x["end"]), F.greatest), around)
+
+    def cut(whole: Column, at: Column, some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda p: F.substring(whole, p["start"] - at + 1, p["end"] - p["start"])), mask)
+
+    def block(some: Column) -> Column:
+        first, end = some[0]["start"], F.element_at(some, -1)["end"]
+        return _let(F.substring(text, first + 1, end - first), lambda part: cut(part, first, some))
+
+    def joined(p: Column) -> Column:
+        numbers = F.sequence(F.lit(0), ((F.size(p) - 1) / BLOCK).cast("int"))
+        return F.array_join(F.transform(numbers, lambda k: _let(F.slice(p, k * BLOCK + 1, BLOCK), block)), mask)
+
+    return _let(_let(spans, pieces), joined)
+
+
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` (all columns) with every reported span of the text replaced by ``mask``."""
     found = find_secrets(docs, text=text).where(F.size("spans") > 0).groupBy("text_hash").agg(F.first("spans").alias("spans"))
     joined = docs.join(found, F.xxhash64(docs[text]) == found["text_hash"], "left")
-    content, start = docs[text], F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(state: Column, span: Column) -> Column:
-        """The text before the span and a mask; a span that overlaps the last one extends it."""
-        before = F.substring(content, state["at"] + 1, span["start"] - state["at"])
-        out = F.when((span["start"] >= state["at"]), F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
-
-    masked = F.aggregate(found["spans"], start, cut, lambda s: F.concat(s["out"], F.substring(content, s["at"] + 1, F.length(content))))
-    masked = F.when(found["spans"].isNull(), content).otherwise(masked).alias(text)
+    masked = F.when(found["spans"].isNull(), docs[text]).otherwise(_masked(docs[text], found["spans"], mask)).alias(text)
     return joined.select(*[masked if c == text else docs[c] for c in docs.columns])

@@ -99,6 +99,20 @@ def test_secrets_and_linked_candidates(spark):
     assert secret_scan.mask_secrets(docs).columns == docs.columns
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Invented credentials; hexadecimal strings also overlap assigned ones, at block ends too.
+    rng = random.Random(7)
+    texts = ["".join(rng.choice([f"\U0001f600 token={rng.getrandbits(80):020x};", f"{rng.getrandbits(80):020x} ", "é some words ", "AKIA" + "B" * 16 + " "])
+                     for _ in range(n)) for n in (127, 128, 129, 400, 20_000)]
+    docs = documents(spark, [(i, t, "en") for i, t in enumerate(texts)])
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["base"]] for r in secret_scan.find_secrets(docs).collect()}
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
+    for i, text in enumerate(texts):
+        matches = [m.span() for p in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX) for m in re.finditer(p, text)]
+        assert sorted(found[i]) == sorted(matches)
+        assert masked[i] == re.sub(f"(?:token=)?[0-9a-f]{{20}}|{secret_scan.ACCESS}", "[SECRET]", text)
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     item = "Yesterday Anna Smith bought 12 apples for 5 dollars and then ate 3 apples with Anna while it rained outside."
     other = item.replace("Anna Smith", "Bob Jones").replace("Anna", "Bob").replace("12", "1,700").replace(" 5 ", " 8 ")
