@@ -2,14 +2,14 @@
 
 Texts are turned into templates: numbers, names and units of measurement become typed
 placeholders. Windows of five template words are hashed and joined with those of the
-benchmark. A document counts as contaminated by an item if it has enough of the item's
-windows and the placeholders are filled consistently, each value of the item standing for
-one value in the document. Only DataFrame expressions are used.
+benchmark. A document counts as contaminated by an item if some part of it has enough of the
+item's windows and fills the placeholders consistently, each value of the item standing for
+one value in that part. Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import checked_broadcast
@@ -63,29 +63,56 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "do
                            least_share: float = LEAST_SHARE) -> DataFrame:
     """One row for each document and benchmark item it holds.
 
-    Returns ``key``, ``text_hash``, ``item_key``, ``share`` (of the item's distinct windows
-    found), ``consistency`` (of the placeholders' values) and ``first_word``. Both measures
-    are at least ``least_share``. Null and empty texts and items match nothing.
+    Returns ``key``, ``text_hash``, ``item_key``, ``share`` (of the item's windows found),
+    ``consistency`` (of the placeholders' values) and ``first_word``, all of the best
+    occurrence. Both measures are at least ``least_share``. Null and empty texts and items
+    match nothing.
     """
     items = template_windows(benchmark, item_key, item_text, window).select(
-        item_key, "window_hash", F.col("filled").alias("item_filled"), "template").dropDuplicates([item_key, "window_hash"]).checkpoint()
-    sizes = items.groupBy(item_key).agg(F.count("*").alias("n_windows"))
+        item_key, F.col("text_hash").alias("item_hash"), F.col("at").alias("item_at"), "window_hash", F.col("filled").alias("item_filled"))
+    items = items.dropDuplicates([item_key, "item_hash", "item_at", "window_hash"]).checkpoint()
+    sizes = items.groupBy("item_hash").agg(F.count_distinct("item_at").alias("n_windows"))
     hits = template_windows(docs, key, text, window).drop("template").join(checked_broadcast(items, BROADCAST_WINDOWS), "window_hash")
-    hits = hits.select(key, "text_hash", item_key, "window_hash", "at", "item_filled", "template", "filled").checkpoint()
-    pair = [key, "text_hash", item_key]
-    found = hits.groupBy(*pair, "window_hash").agg(F.min("at").alias("at")).groupBy(*pair).agg(
-        F.count("*").alias("n_found"), F.min("at").alias("first_word"))
-    found = found.join(sizes, item_key).withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
-
-    slots = hits.select(*pair, F.explode(F.arrays_zip(F.col("item_filled").alias("item"), F.col("filled").alias("doc"))).alias("s")).where(
-        F.col("s.item").rlike(r"[\d]"))
-    fillings = slots.groupBy(*pair, "s.item", "s.doc").agg(F.count("*").alias("n"))
-    agreed = fillings.groupBy(*pair, "item").agg(F.max("n").alias("most"), F.sum("n").alias("n")).groupBy(*pair).agg(
-        (F.sum("most") / F.sum("n")).alias("consistency"))
-    same = [found[key].eqNullSafe(agreed[key]), found["text_hash"] == agreed["text_hash"], found[item_key] == agreed[item_key]]
-    judged = found.join(agreed, same, "left").select(
-        found[key], found["text_hash"], found[item_key], "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency"), "first_word")
-    return judged.where(F.col("consistency") >= least_share)
+    pair = [key, "text_hash", item_key, "item_hash"]
+    hits = hits.select(*pair, "at", "item_at", "item_filled", "filled").checkpoint()
+    # Most pairs have too few windows in common, wherever they stand.
+    likely = hits.groupBy(*pair, "item_at").agg(F.lit(1).alias("one")).groupBy(*pair).agg(F.count("*").alias("n_found")).join(sizes, "item_hash")
+    likely = likely.where(F.col("n_found") / F.col("n_windows") >= least_share).select(*[F.col(c).alias(f"likely_{c}") for c in pair], "n_windows")
+    near = hits.join(likely, [hits[c].eqNullSafe(likely[f"likely_{c}"]) for c in pair]).select(*hits.columns, "n_windows")
+    return _best_occurrences(near, pair, window, least_share).select(key, "text_hash", item_key, "share", "consistency", "first_word")
+
+
+def _best_occurrences(hits: DataFrame, pair: list[str], window: int, least_share: float) -> DataFrame:
+    """The best passing occurrence of an item in a document, for each ``pair`` that has one.
+
+    The offset of a hit is where the item would start. Hits whose offsets differ by less than
+    the item's length can belong to one occurrence, so that words may be added or left out;
+    they share at least one of two overlapping ranges of offsets. In a range each window of
+    the item counts once, at the offset nearest to the one that most windows have.
+    """
+    offset, place = F.col("at") - F.col("item_at"), [*pair, "n_windows", "range"]
+    first = F.floor(offset / (F.col("n_windows") + window - 1))
+    ranged = hits.withColumn("range", F.explode(F.array(first, first + 1))).groupBy(*place, "at", "item_at").agg(
+        F.max(F.struct("item_filled", "filled")).alias("words")).withColumn("offset", offset)
+    aligned = Window.partitionBy(*place, "offset")
+    equal = (F.col("words.item_filled") == F.col("words.filled")).cast("int")
+    ranged = ranged.withColumn("support", F.struct(F.count("*").over(aligned).alias("n"), F.sum(equal).over(aligned).alias("equal"), "offset"))
+    ranged = ranged.withColumn("main", F.max("support").over(Window.partitionBy(*place))["offset"])
+    chosen = ranged.groupBy(*place, "item_at").agg(F.min(F.struct(F.abs(F.col("offset") - F.col("main")), "at", "words")).alias("hit"))
+    found = chosen.groupBy(*place).agg((F.count("*") / F.col("n_windows")).alias("share"), F.min("hit.at").alias("first_word"),
+                                       F.collect_list("hit.words").alias("words")).where(F.col("share") >= least_share)
+
+    place += ["share", "first_word"]
+    slots = found.select(*place, F.explode(F.flatten(F.transform(
+        "words", lambda w: F.arrays_zip(w["item_filled"].alias("item"), w["filled"].alias("doc"))))).alias("s"))
+    fillings = slots.groupBy(*place, "s.item", "s.doc").agg(F.count("*").alias("n"))
+    fillings = fillings.groupBy(*place, "item").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    slot = F.col("item").rlike(rf"[\d{MARK}]")
+    judged = fillings.groupBy(*place).agg(
+        F.coalesce(F.sum(F.when(slot, F.col("most"))) / F.sum(F.when(slot, F.col("n"))), F.lit(1.0)).alias("consistency"))
+    best = F.max(F.struct("share", "consistency", (-F.col("first_word")).alias("before"))).alias("best")
+    return judged.where(F.col("consistency") >= least_share).groupBy(*pair[:3]).agg(best).select(
+        *pair[:3], "best.share", "best.consistency", (-F.col("best.before")).alias("first_word"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,20 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(docs, items).collect()) == [3, 4, 5]
 
 
+def test_each_occurrence_of_a_question_is_judged_alone(spark):
+    item = "A farmer sells 12 eggs in the morning and 30 eggs in the evening, so how many eggs are sold in 4 days?"
+    variant = item.replace("12", "7").replace("30", "55").replace("4 days", "9 days")
+    numbers = "3 14 15 92 65 35 89 79 32 38 46 26"
+    longer = item.replace("in the evening", "late in the quiet evening")
+    mixed = " ".join(f"A farmer sells {n} eggs in the morning." for n in range(9))
+    docs = documents(spark, [(1, f"{item} {variant}", "en"), (2, f"Add these: {numbers}", "en"), (3, f"{variant} Or: {longer}", "en"),
+                             (4, mixed, "en"), (5, " ".join([item] * 3), "en")])
+    items = spark.createDataFrame([(10, item), (11, numbers)], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 10), (2, 11), (3, 10), (5, 10)]
+    assert {r["doc_id"]: r["first_word"] for r in found}[2] == 2
+
+
 def test_marginals_match_all_taggings():
     rng = np.random.default_rng(3)
     emission, follows = rng.normal(size=(2, 5)), rng.normal(size=(2, 2))
