@@ -23,13 +23,31 @@ BROADCAST_WINDOWS = 1_000_000
 # A capitalized word within a sentence gets a mark, a character for private use.
 MARK = "\ue000"
 NAME = r"(?<=[\p{Ll},;]\x20)\p{Lu}\p{Ll}+"
+UNMARKED = rf"(?<![\p{{L}}\p{{N}}{MARK}])"
 UNITS = ("km|cm|mm|m|mi|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|ounces?|l|ml|litres?|liters?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|euros?|dollars?|cents?|percent")
 
 
-def _words(text: Column) -> Column:
+def _marked(text: Column) -> Column:
+    """``text`` with its names marked; if some also start sentences, once more with those marked too.
+
+    Both forms count: a name somewhere in a long text can be an ordinary word at the start
+    of the question it holds.
+    """
+    def forms(marked: Column) -> Column:
+        names = F.regexp_extract_all(marked, F.lit(rf"{MARK}(\p{{Lu}}\p{{Ll}}+)(?!\p{{L}})"), F.lit(1))
+        starts = F.regexp_extract_all(marked, F.lit(rf"{UNMARKED}(\p{{Lu}}\p{{Ll}}+)(?!\p{{L}})"), F.lit(1))
+        return F.transform(F.array(F.array_intersect(names, starts)), lambda both: with_starts(marked, both))[0]
+
+    def with_starts(marked: Column, names: Column) -> Column:
+        pattern = F.concat(F.lit(f"{UNMARKED}(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+        return F.when(F.size(names) > 0, F.array(marked, F.regexp_replace(marked, pattern, F.lit(MARK + "$0")))).otherwise(F.array(marked))
+
+    return F.transform(F.array(F.regexp_replace(text, NAME, MARK + "$0")), forms)[0]
+
+
+def _words(marked: Column) -> Column:
     """The lower-cased words of a text without punctuation, parted by spaces; names keep their mark."""
-    marked = F.regexp_replace(text, NAME, MARK + "$0")
     numbers = F.regexp_replace(marked, r"(?<=\d)[.,](?=\d)", "")
     words = F.lower(F.trim(F.regexp_replace(numbers, rf"[^\p{{L}}\p{{N}}{MARK}]+", " ")))
     return F.regexp_replace(words, rf"(?<=\d)(?=(?:{UNITS})(?:\x20|$))", " ")
@@ -46,9 +64,11 @@ def template_windows(docs: DataFrame, key: str, text: str, window: int = WINDOW)
 
     Returns ``key``, ``text_hash``, ``at`` (number of the first word), ``window_hash``,
     ``filled`` (the words as they stood) and ``template``. A text of fewer words has one
-    shorter window, an empty one none.
+    shorter window, an empty one none. Texts with names at the start of sentences have their
+    windows twice, with and without placeholders there.
     """
-    split = docs.select(F.col(key).alias(key), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words"))
+    forms = docs.select(F.col(key).alias(key), F.xxhash64(text).alias("text_hash"), F.explode(_marked(F.col(text))).alias("marked"))
+    split = forms.select(key, "text_hash", _words(F.col("marked")).alias("words"))
     split = split.select(key, "text_hash", F.split("words", " ").alias("words"), F.split(_template(F.col("words")), " ").alias("t"))
     shifted = [F.slice("t", k + 1, F.greatest(F.size("t") - k, F.lit(0))).alias(f"w{k}") for k in range(window)]
     zipped = F.slice(F.arrays_zip(*shifted), 1, F.greatest(F.size("t") - (window - 1), F.lit(1)))

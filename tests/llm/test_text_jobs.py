@@ -138,6 +138,15 @@ def test_each_occurrence_of_a_question_is_judged_alone(spark):
     assert {r["doc_id"]: r["first_word"] for r in found}[2] == 2
 
 
+def test_names_at_the_start_of_sentences_are_placeholders(spark):
+    item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have now?"
+    renamed = item.replace("Tom", "Mary").replace("5", "8")
+    docs = documents(spark, [(1, renamed, "en"), (2, f"They asked, How so? {item}", "en"), (3, "Tom has a dog. How old does Tom look?", "en")])
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, items)
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 2]
+
+
 def test_marginals_match_all_taggings():
     rng = np.random.default_rng(3)
     emission, follows = rng.normal(size=(2, 5)), rng.normal(size=(2, 2))
