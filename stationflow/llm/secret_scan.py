@@ -23,7 +23,7 @@ KINDS = ("assign", "access", "hex", "account", "key", "short", "endpoint")  # in
 
 # Candidates that count only beside a complementary part; assigned secrets too short to be certain are others.
 ACCOUNT = r"""(?i)\b(?:user|username|login|account|client_?id|access_?key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9._@-]{3,}+"""
-KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
+KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
 ENDPOINT = r"""(?i)\b(?:https?|postgres|mysql|mongodb|redis|amqp|ftp|ssh)://[^\s"'<>]++"""
 ROLES = {"assign": "secret", "hex": "secret", "key": "secret", "short": "secret", "access": "identity", "account": "identity", "endpoint": "endpoint"}
 SCOPE = 200

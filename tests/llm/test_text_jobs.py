@@ -99,6 +99,15 @@ def test_secrets_and_linked_candidates(spark):
     assert secret_scan.mask_secrets(docs).columns == docs.columns
 
 
+def test_secret_half_of_an_access_key_pair(spark):
+    # Invented credentials.
+    identity, secret = "AKIA" + "Q7" * 8, "wJb7rXUtnFEMI/K7MDENG+bPxRfiCYinvented01"
+    texts = [f"AWS_ACCESS_KEY_ID={identity}\nAWS_SECRET_ACCESS_KEY{form}\nend" for form in (f"={secret}", f" = {secret}", f'="{secret}"')]
+    docs = documents(spark, [(i, t, "en") for i, t in enumerate(texts)])
+    masked = [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == [t.replace(identity, "[SECRET]").replace(secret, "[SECRET]") for t in texts]
+
+
 def test_texts_with_very_many_secrets(spark):
     # Invented credentials; hexadecimal strings also overlap assigned ones, at block ends too.
     rng = random.Random(7)
