@@ -4,8 +4,8 @@ Three kinds are certain on their own: assigned secrets, access identifiers and l
 hexadecimal strings. Weaker candidates (names of accounts, short or merely random-looking
 secrets, endpoints) mean something only together, so they are linked: a candidate is
 reported if a complementary part lies within its scope, a distance in characters. The
-interval join runs on cells as wide as the scope. Of each cell only the outermost ends of
-each role are kept, which decide whether anything lies within reach, so no pairs are made.
+interval join runs on cells as wide as the scope, and a part lies in every cell it touches.
+Of each cell only the outermost ends of each role are kept, which decide whether anything lies within reach, so no pairs are made.
 """
 
 from __future__ import annotations
@@ -106,11 +106,11 @@ def _linked_candidates(found: DataFrame, scope: int) -> DataFrame:
     role = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLES[k])])
     texts = found.groupBy("text_key").agg(F.first("base").alias("base"), F.first("weak").alias("weak"))
     parts = texts.select("text_key", F.explode(F.concat("base", "weak")).alias("s")).select(
-        "text_key", "s", role[F.col("s.rank")].alias("role"), F.floor(F.col("s.start") / scope).alias("cell"))
-    cells = parts.groupBy("text_key", "cell", F.col("role").alias("other_role")).agg(
+        "text_key", "s", role[F.col("s.rank")].alias("role"), F.floor(F.col("s.start") / scope).alias("first"), F.floor(F.col("s.end") / scope).alias("last"))
+    cells = parts.withColumn("cell", F.explode(F.sequence("first", "last"))).groupBy("text_key", "cell", F.col("role").alias("other_role")).agg(
         F.min("s.start").alias("first_start"), F.max("s.end").alias("last_end"))
     weak = parts.where(F.col("s.rank") >= KINDS.index("account")).withColumn(
-        "cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
+        "cell", F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)))
     # A secret completes an identity or an endpoint, and either of them a secret.
     complementary = (F.col("role") == "secret") != (F.col("other_role") == "secret")
     near = (F.col("first_start") - F.col("s.end") <= scope) & (F.col("s.start") - F.col("last_end") <= scope)

@@ -108,6 +108,15 @@ def test_secret_half_of_an_access_key_pair(spark):
     assert masked == [t.replace(identity, "[SECRET]").replace(secret, "[SECRET]") for t in texts]
 
 
+def test_long_parts_link_to_what_is_near_their_ends(spark):
+    # Invented credentials.
+    key, url = "aB3" * 270, "https://files.example.org/" + "a/" * 220
+    texts = [f"{key} user: bob", f"user: bob {key}", f"{url} {key[:30]}", f"{key} {'- ' * 110}user: bob", f"{'- ' * 95}user: anna1234567 {'- ' * 95}{key[:30]}"]
+    docs = documents(spark, [(i, t, "en") for i, t in enumerate(texts)])
+    found = {r["doc_id"]: [secret_scan.KINDS[s["rank"]] for s in r["spans"]] for r in secret_scan.find_secrets(docs).collect()}
+    assert found == {0: ["key", "account"], 1: ["account", "key"], 2: ["endpoint", "key"], 3: [], 4: ["account", "key"]}
+
+
 def test_texts_with_very_many_secrets(spark):
     # Invented credentials; hexadecimal strings also overlap assigned ones, at block ends too.
     rng = random.Random(7)
