@@ -9,6 +9,7 @@ Parquet below the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.llm import decontamination, language, packing, secret_scan, simhash
 from stationflow.session import work_dir
@@ -36,8 +37,9 @@ def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing.pack_documents(docs, keep_ids=False)
+    """The place of every piece of every document, and the folder ``sequences`` that holds the training sequences."""
+    folder = work_dir(spark, "training_sequences")
+    return packing.sequence_pieces(packing.write_sequences(docs, folder)).withColumn("sequences", F.lit(folder))
 
 
 STAGES = [

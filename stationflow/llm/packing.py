@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.llm.tokens import TextEncoder, default_tokenizer_path
+from stationflow.session import work_dir
 from stationflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -146,12 +147,34 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", cap
     return place_pieces(pieces.checkpoint(), key, capacity)
 
 
-def training_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id`` and its ``ids`` (little-endian uint32), from pieces packed with their ids."""
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: F.hex(p["ids"]))
-    return packed.groupBy("sequence_id").agg(F.unhex(F.array_join(parts, "")).alias("ids"))
+def training_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``sequence_id``, its ``ids`` (little-endian uint32) and ``pieces``, from pieces packed with their ids.
+
+    ``pieces`` lists ``key``, ``piece``, ``start``, ``length`` and ``offset`` of what the sequence holds.
+    """
+    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", key, "piece", "start", "length", "ids"))).alias("parts"))
+    return parts.select("sequence_id", F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "")).alias("ids"),
+                        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+
+def write_sequences(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS,
+                    tokenizer_path: str | None = None) -> DataFrame:
+    """Pack ``docs`` and store the training sequences as Parquet in the new ``folder``; returns them as stored."""
+    sequences = training_sequences(pack_documents(docs, key, text, capacity, tokenizer_path), key)
+    sequences.write.parquet(folder)
+    return docs.sparkSession.read.schema(sequences.schema).parquet(folder)
+
+
+def sequence_pieces(sequences: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The place of every piece in ``sequences``, with the checksum of the ids that stand there."""
+    def ids(p: Column) -> Column:
+        return F.substring("ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+
+    pieces = F.transform("pieces", lambda p: p.withField("ids_crc32", F.crc32(ids(p))))
+    return sequences.select("sequence_id", F.explode(pieces).alias("p")).select(
+        f"p.{key}", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), keep_ids=False)
+    """Store all documents in sequences of 2048 tokens; returns the place of every piece."""
+    return sequence_pieces(write_sequences(read_table(spark, data_dir, "documents"), work_dir(spark, "training_sequences")))

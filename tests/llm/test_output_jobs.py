@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stationflow.llm import chat, html_text, packing, token_files, vectors
 from stationflow.llm.tokens import TextEncoder, default_tokenizer_path
 
@@ -48,6 +50,19 @@ def test_packed_sequences_hold_every_document_once(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_last_pipeline_stage_stores_the_sequences(spark):
+    docs = spark.createDataFrame([*enumerate(TEXTS), (4, None), (0, TEXTS[0])], "doc_id long, text string")
+    places = corpus_pipeline.packed(spark, docs, "").collect()
+    stored = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in spark.read.parquet(places[0]["sequences"]).collect()}
+    assert len(places) >= len(TEXTS) + 2 and sum(map(len, stored.values())) == sum(r["length"] for r in places)
+    whole = Tokenizer.from_file(default_tokenizer_path())
+    for r in places:
+        ids = stored[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]]
+        text = TEXTS[r["doc_id"]] if r["start"] or r["length"] > 1 else ""
+        expected = [*whole.encode(text, add_special_tokens=False).ids, packing.SEPARATOR_ID][r["start"]:r["start"] + r["length"]]
+        assert ids.tolist() == expected and zlib.crc32(ids.tobytes()) == r["ids_crc32"]
+
+
 def test_token_files_give_single_documents(spark, tmp_path):
     docs = spark.createDataFrame([*((i, t) for i, t in enumerate(TEXTS)), (3, "again"), (None, "no id"), (99, None)], "doc_id long, text string")
     files = token_files.write_token_files(docs.repartition(3), str(tmp_path / "tokens"))
