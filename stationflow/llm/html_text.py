@@ -37,8 +37,10 @@ ASIDE = frozenset("aside button dialog footer form head header menu nav select".
 MAIN = frozenset(("article", "main"))
 # Words in class, id or role attributes that mark what is not the article.
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav|navbar|navigation|"
-    r"newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsored|subscribe|widget)(?=$|[\s_-])", re.I)
+# Of these, words for what can itself be made of articles.
+OTHER_ARTICLES = re.compile(r"ad|comment|disqus|promo|related|repl|respond|sponsored", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 
@@ -47,15 +49,17 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
     """``(path, text, in an article, aside)`` of each block of text, in page order.
 
     Line breaks and inline elements don't end a block. Unclosed and wrongly nested elements
-    are closed as browsers do, roughly; a page cut short ends where it is cut.
+    are closed as browsers do, roughly; a page cut short ends where it is cut. Class names
+    often tell of a layout, such as ``has-sidebar``, so they don't count on the whole page,
+    around a main element, or around articles where no other article stands free.
     """
-    blocks, stack, parts, at = [], [], [], 0
+    blocks, stack, parts, at, free = [], [], [], 0, False
 
     def finish() -> None:
         text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append(("/".join(e[0] for e in stack), text, any(e[1] for e in stack), any(e[2] for e in stack)))
+            blocks.append(("/".join(e[0] for e in stack), text, any(e[1] for e in stack), tuple(stack)))
 
     def close(depth: int) -> None:
         if any(e[0] in BLOCKS for e in stack[depth:]):
@@ -86,10 +90,23 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
                     break
         if name not in VOID and not tag[4].rstrip().endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if "=" in tag[4] else ""
-            stack.append((name, name in MAIN, name in ASIDE and not (name == "header" and any(e[1] for e in stack)) or bool(ASIDE_NAME.search(named))))
+            inside = any(e[1] for e in stack)
+            words = [w for w in ASIDE_NAME.findall(named) if not (inside and w.lower() == "header")]
+            # Name, whether it is an article, whether its tag or its names mark an aside, and what it holds.
+            stack.append([name, name in MAIN, name in ASIDE and not (name == "header" and inside), words, set()])
+            if name in MAIN:
+                for e in stack:
+                    e[4].add(name)
+                free |= name == "article" and not any(e[2] or e[3] and e[0] not in ("html", "body") and "main" not in e[4] for e in stack)
     parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))
     finish()
-    return blocks
+
+    def aside(e: list) -> bool:
+        if e[2] or not e[3] or e[0] in ("html", "body") or "main" in e[4]:
+            return e[2]
+        return free or "article" not in e[4] or any(OTHER_ARTICLES.match(w) for w in e[3])
+
+    return [(path, text, main, any(aside(e) for e in around)) for path, text, main, around in blocks]
 
 
 def blocks_of(page: Column) -> Column:

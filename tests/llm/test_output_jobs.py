@@ -126,3 +126,16 @@ def test_page_texts(spark):
     assert found[1] == found[2] == "Head & more\n\none two x\n\nthree"
     assert found[3] == found[4] == "" and found[5] == "1 < 2 < 3"
     assert found[10] == "story 0\n\nbody 0"
+
+
+def test_layout_names_do_not_hide_the_article():
+    def kept(page: str) -> list[str]:
+        return [text for _, text, _, aside in html_text.page_blocks(page) if not aside]
+
+    article = "<article><div class='entry-header'><h1>Head</h1></div><p>story</p><div class='share'>share</div></article>"
+    for around in ("<body class='{}'>", "<html class='{}'><body>", "<div class='page {}'>", "<div id='{}'><main>"):
+        for name in ("has-sidebar", "no-sidebar"):
+            assert kept(around.format(name) + article) == ["Head", "story"]
+    others = "<div class='comments'><article>comment</article></div><div class='sidebar'><article>teaser</article></div>"
+    assert kept(f"<body class='has-sidebar'>{article}{others}") == ["Head", "story"]
+    assert kept("<p>story</p><div class='comments'><article class='comment'>no</article></div>") == ["story"]
