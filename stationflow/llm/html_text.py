@@ -127,17 +127,17 @@ def blocks_of(page: Column) -> Column:
 
 
 def template_tokens(blocks: DataFrame, least_pages: int = 3, least_share: float = 0.5) -> DataFrame:
-    """``host`` and the hashed ``template`` texts, from ``host``, ``page`` (a hash of its content) and ``blocks``.
+    """``host`` and the hashed ``template`` texts, from ``host``, ``page`` (a hash of its texts) and hashed ``blocks``.
 
     Equal pages count once. Only hosts with ``least_pages`` pages have a template; its
     texts are on ``least_share`` of them and occur as often as an element does.
     """
     tokens = blocks.dropDuplicates(["host", "page"]).select("host", "page", F.explode("blocks").alias("b"))
-    paths = tokens.select("host", "page", F.xxhash64("b.path").alias("token"), F.lit(False).alias("is_text"))
-    texts = tokens.select("host", "page", F.xxhash64("b.path", "b.text").alias("token"), F.lit(True).alias("is_text"))
+    paths = tokens.select("host", "page", F.col("b.path").alias("token"), F.lit(False).alias("is_text"))
+    texts = tokens.select("host", "page", F.col("b.text").alias("token"), F.lit(True).alias("is_text"))
     counts = paths.unionByName(texts).groupBy("host", "page", "token", "is_text").agg(F.count("*").alias("n"))
     vectors = counts.groupBy("host", "token", "is_text").agg(
-        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))
+        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages")).where(F.col("pages") >= least_pages * least_share)
     pages = blocks.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("of"))
     classes = vectors.groupBy("host", "vector", "pages").agg(
         F.collect_set(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.count_if(~F.col("is_text")).alias("elements"))
@@ -148,15 +148,15 @@ def template_tokens(blocks: DataFrame, least_pages: int = 3, least_share: float
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", content: str = "html") -> DataFrame:
     """``key``, ``url`` and the main ``text`` of each page, blocks joined by a blank line.
 
-    A null or empty page has an empty text. Template texts are left out only where no
-    article is marked, so that pages with one article in common keep it.
+    A null or empty page has an empty text. Template texts are left out within articles too;
+    pages with equal texts count once, so that copies of an article keep it.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     read = pages.select(F.col(key).alias(key), F.col(url).alias(url), host.alias("host"), blocks_of(F.col(content)).alias("blocks"))
-    unmarked = pages.select(host.alias("host"), F.xxhash64(content).alias("page"), blocks_of(F.col(content)).alias("blocks")).where(
-        F.exists("blocks", lambda b: ~b["main"]))
-    templates = checked_broadcast(template_tokens(unmarked).checkpoint(), 10_000)
-    kept = F.filter("blocks", lambda b: b["main"] | F.col("template").isNull() | ~F.array_contains("template", F.xxhash64(b["path"], b["text"])))
+    hashed = F.transform("blocks", lambda b: F.struct(F.xxhash64(b["path"]).alias("path"), F.xxhash64(b["path"], b["text"]).alias("text")))
+    texts = read.select("host", F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page"), hashed.alias("blocks"))
+    templates = checked_broadcast(template_tokens(texts).checkpoint(), 10_000)
+    kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.array_contains("template", F.xxhash64(b["path"], b["text"])))
     return read.join(templates, "host", "left").select(key, url, F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 
 

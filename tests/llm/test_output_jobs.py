@@ -128,6 +128,13 @@ def test_page_texts(spark):
     assert found[10] == "story 0\n\nbody 0"
 
 
+def test_template_texts_within_articles_are_left_out(spark):
+    rows = [(i, f"http://a/{i}", f"<main><h1>head {i}</h1><p>story {i}</p><div>Tell your friends</div></main>") for i in range(4)]
+    rows += [(10 + i, f"http://b/{i}", f"<p>{i}</p><article><h1>copied</h1><p>story</p></article>") for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"head {i}\n\nstory {i}" for i in range(4)} | {10 + i: "copied\n\nstory" for i in range(4)}
+
+
 def test_layout_names_do_not_hide_the_article():
     def kept(page: str) -> list[str]:
         return [text for _, text, _, aside in html_text.page_blocks(page) if not aside]
