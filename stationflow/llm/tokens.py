@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import sys
 import types
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import regex
@@ -66,8 +66,8 @@ class _Words(dict):
         if "<|" in word:  # may hold a special token, which only the whole tokenizer finds
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         else:
-            # Python lower-cases a final capital sigma differently.
-            plain = word.isascii() or (is_normalized("NFC", word) and "\u03a3" not in word)
+            # Python lower-cases a final capital sigma differently and may not know the newest letters.
+            plain = word.isascii() or (is_normalized("NFC", word) and "\u03a3" not in word and not any(category(c) == "Cn" for c in word))
             pieces = PIECES.findall(word.lower() if plain else self.normalize(word))
             ids = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join([self.pieces[p] for p in pieces])
         if len(word) <= 64:

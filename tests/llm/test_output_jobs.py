@@ -29,25 +29,34 @@ def test_the_fullest_fill_is_found():
     rng = random.Random(1)
     for _ in range(40):
         available, room = {rng.randint(1, 12): rng.randint(1, 3) for _ in range(4)}, rng.randint(1, 30)
-        chosen = packing.fullest_fill(room, available)
+        chosen = packing.Lengths(available, 40).fullest(room)
         sums = [sum(c) for k in range(13) for c in combinations_with_replacement(sorted(available), k)
                 if all(c.count(n) <= available[n] for n in available) and sum(c) <= room]
         assert all(k <= available[n] for n, k in chosen.items()) and sum(n * k for n, k in chosen.items()) == max(sums)
 
 
-def test_packed_sequences_hold_every_document_once(spark):
+@pytest.mark.parametrize("pool", [150, 1 << 24])  # tokens a task packs at once
+def test_packed_sequences_hold_every_document_once(spark, tmp_path, monkeypatch, pool):
+    monkeypatch.setattr(packing, "POOL_TOKENS", pool)
     docs = spark.createDataFrame([*enumerate(TEXTS), (4, None), (0, TEXTS[0])], "doc_id long, text string")
-    packed = packing.pack_documents(docs, capacity=100).cache()
-    rows = sorted(packed.collect(), key=lambda r: (r["sequence_id"], r["offset"]))
+    sequences = packing.write_sequences(docs.repartition(3), str(tmp_path / "s"), capacity=100)
+    stored = {r["sequence_id"]: r["ids"] for r in sequences.collect()}
+    rows = sorted(packing.sequence_pieces(sequences).collect(), key=lambda r: (r["sequence_id"], r["offset"]))
     ends: dict[int, int] = {}
     for r in rows:
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
+        assert zlib.crc32(stored[r["sequence_id"]][4 * r["offset"]:4 * ends[r["sequence_id"]]]) == r["ids_crc32"]
+    assert {k: 4 * n for k, n in ends.items()} == {k: len(ids) for k, ids in stored.items()}
     assert max(ends.values()) <= 100 and len(ends) == -(-sum(ends.values()) // 100)
-    sequences = {r["sequence_id"]: r["ids"] for r in packing.training_sequences(packed).collect()}
-    for r in rows:
-        assert sequences[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])] == r["ids"]
-    assert packing.pack_documents(docs.limit(0)).count() == 0
+    encoder = TextEncoder(default_tokenizer_path())
+    documents: dict[int, bytes] = {}
+    for r in sorted(rows, key=lambda r: r["start"]):
+        if r["doc_id"] not in (0, 4):
+            documents[r["doc_id"]] = documents.get(r["doc_id"], b"") + stored[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])]
+    assert documents == {i: encoder.encode(t) + bytes(4) for i, t in enumerate(TEXTS) if i not in (0, 4)}
+    assert sum(r["length"] for r in rows if r["doc_id"] == 0) == 2 * (len(encoder.encode(TEXTS[0])) // 4 + 1)
+    assert packing.write_sequences(docs.limit(0), str(tmp_path / "none"), capacity=100).count() == 0
 
 
 def test_last_pipeline_stage_stores_the_sequences(spark):
