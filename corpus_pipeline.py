@@ -37,9 +37,12 @@ def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document, and the folder ``sequences`` that holds the training sequences."""
+    """The place of every piece of every document, and the folder ``sequences`` that holds the training sequences.
+
+    A null or empty text is a document of one separator.
+    """
     folder = work_dir(spark, "training_sequences")
-    return packing.sequence_pieces(packing.write_sequences(docs, folder)).withColumn("sequences", F.lit(folder))
+    return packing.sequence_pieces(packing.write_sequences(docs, folder)).withColumn("sequences", F.lit(f"{folder}/{packing.PACKED}"))
 
 
 STAGES = [
