@@ -41,6 +41,12 @@ class ArchiveError(Exception):
 
 def _uncompressed(content: bytes) -> bytes:
     """The tar bytes of an archive that may be compressed as a whole."""
+    try:
+        # A plain tar, even if its first member's name looks like the start of a compressed stream.
+        tarfile.TarInfo.frombuf(content[:tarfile.BLOCKSIZE], tarfile.ENCODING, "surrogateescape")
+        return content
+    except tarfile.HeaderError:
+        pass
     for magic, decompress in ((b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress),
                               (b"\xfd7zXZ\0", lzma.decompress)):
         if content.startswith(magic):

@@ -24,6 +24,7 @@ from stationflow.operators.joins import checked_broadcast
 from stationflow.operators.links import extract_archive_links as links_of
 from stationflow.session import work_dir
 from stationflow.sinks.parquet import ensure_table
+from stationflow.sinks.replace import finish_replacements, replace_partitions
 from stationflow.sources.tables import read_table
 
 FAILURE_COLUMNS = ("YEAR", "stage", "item", "status", "error")
@@ -188,22 +189,19 @@ def last_member_texts(members: DataFrame, order: Sequence[str]) -> DataFrame:
 def land_members(texts: DataFrame, root: str, landed_at: dt.datetime | None = None) -> None:
     """Land member texts in the raw layer at ``root``, partitioned by YEAR.
 
-    Same-named members of a touched year are replaced and its other members kept. The
-    kept ones are first copied to a staging folder of this run, then written with the new
-    ones by dynamic partition overwrite, so the layer is never read and overwritten at once.
+    Same-named members of a touched year are replaced and its other members kept. A crash
+    at any time loses none: the next landing finishes what this one left undone.
     """
     spark = texts.sparkSession
     stamp = F.lit(landed_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    finish_replacements(spark, root)
     new = texts.select("YEAR", "member_name", "archive_url", "raw_name", "text", stamp.alias("landed_at"))
     old = ensure_table(new, root, "YEAR").select(*new.columns)
     touched = new.select("YEAR").distinct()
     keep = old.join(F.broadcast(touched), "YEAR", "left_semi").join(
         new.select("YEAR", "member_name"), ["YEAR", "member_name"], "left_anti"
     )
-    staging = f"{work_dir(spark, 'land_members')}/kept"
-    keep.write.partitionBy("YEAR").parquet(staging)
-    kept = spark.read.schema(new.schema).parquet(staging).select(*new.columns)
-    new.unionByName(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(root)
+    replace_partitions(new.unionByName(keep), root)
 
 
 def ingest(listings: DataFrame, archives: DataFrame, raw_root: str, failures_root: str,

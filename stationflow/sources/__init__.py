@@ -4,9 +4,7 @@ from stationflow.sources.tables import (
     lower_case_columns,
     read_table,
     scan_csv,
-    scan_table,
-    scan_text_lines,
     scan_year_text_files,
 )
 
-__all__ = ["lower_case_columns", "read_table", "scan_csv", "scan_table", "scan_text_lines", "scan_year_text_files"]
+__all__ = ["lower_case_columns", "read_table", "scan_csv", "scan_year_text_files"]

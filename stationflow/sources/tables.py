@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # The year of a stored file: the name of its folder.
@@ -15,19 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` (a folder or glob) as ``value``."""
-    return spark.read.text(path)
-
-
-def scan_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
-    """A CSV file read as text columns; names come from the header when there is one."""
-    return spark.read.csv(path, header=header, sep=sep, inferSchema=False)
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: str) -> DataFrame:
+    """CSV files read as text columns, named by the header or, for files without one, by ``columns`` in order.
 
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Batch read of a catalog table such as the serving table."""
-    return spark.table(name)
+    Fields may hold line ends, and quotes inside a quoted field are doubled. An empty field is
+    NULL and a pair of quotes is empty text. ``options`` go to Spark's reader.
+    """
+    # Any text would do that no field holds: Spark reads it, not the empty text, as NULL.
+    exact = {"multiLine": "true", "escape": '"', "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+    reader = spark.read.options(**exact | options)
+    if columns is None:
+        return reader.csv(path, header=True)
+    return reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(path)
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:

@@ -148,6 +148,8 @@ def test_which_archives_are_readable():
                  whole[:members_end] + b"no header" * 100):
         assert read_tar_members(good) == [(1, "a.gz", b"x" * 700)]
     assert read_tar_members(bytes(1024)) == []
+    for name in ("BZh9.gz", "\x1f\x8b.gz", "\udcff.gz"):
+        assert [m[0] for m in read_tar_members(_tar((name, b"x")))] == [1]
     for bad in (b"", b"<html></html>" * 100, whole[:members_end - 1], whole[:600], gzip.compress(whole)[:-9],
                 bz2.compress(whole)[:-5], lzma.compress(whole)[:-5]):
         with pytest.raises(ArchiveError):

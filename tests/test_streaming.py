@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -161,21 +163,26 @@ def test_landing_windows_count_files_and_lines(spark, tmp_path):
 
 
 def test_autoload_with_rescue_keeps_misfits(spark, tmp_path):
-    import json
-
-    root = str(tmp_path)
+    root, table = str(tmp_path), f"rescued_{uuid.uuid4().hex}"
     good = _rows(spark, [("1", 1, 1990, 19900101, 50.0, T0, "AA")])
+
+    def run():
+        q = sj.autoload_with_rescue(spark, f"{root}/drop", table, f"{root}/ckpt", f"{root}/table", max_files_per_trigger=2)
+        q.awaitTermination()
+
     # Files made up for the test: one missing a column, one with an extra column, one
     # with text in a numeric column.
     _drop(good.drop("CTRY"), f"{root}/drop/a")
     _drop(good.withColumn("extra", F.lit("hello")), f"{root}/drop/b")
     _drop(good.withColumn("TEMP", F.lit("warm")), f"{root}/drop/c")
-    for _ in range(2):
-        q = sj.autoload_with_rescue(spark, f"{root}/drop", f"{root}/table", f"{root}/ckpt", max_files_per_trigger=2)
-        q.awaitTermination()
-    got = spark.read.parquet(f"{root}/table").collect()
-    assert len(got) == 3
-    rescued = sorted(json.dumps(json.loads(r["_rescued_data"])) if r["_rescued_data"] else "" for r in got)
-    assert rescued == ["", '{"TEMP": "warm"}', '{"extra": "hello"}']
-    assert sorted(((r["CTRY"], r["TEMP"]) for r in got), key=repr) == sorted(
-        [(None, 50.0), ("AA", 50.0), ("AA", None)], key=repr)
+    run()
+    run()
+    # A file that comes later but was written long before the others.
+    _drop(good.withColumn("TEMP", F.lit("51.5")), f"{root}/drop/old")
+    for name in os.listdir(f"{root}/drop/old"):
+        os.utime(f"{root}/drop/old/{name}", (10**9, 10**9))
+    run()
+    got = sj.rescued_rows(spark, table)
+    assert got.columns == [*LOADING_COLUMNS, "_rescued_data"]
+    found = sorted(((r["CTRY"], r["TEMP"], r["_rescued_data"] and json.loads(r["_rescued_data"])) for r in got.collect()), key=repr)
+    assert found == sorted([(None, 50.0, None), ("AA", 50.0, {"extra": "hello"}), ("AA", None, {"TEMP": "warm"}), ("AA", 51.5, None)], key=repr)
