@@ -6,7 +6,7 @@ earlier copy, so every job here first selects each file's latest landing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import is_valid_date
@@ -264,3 +264,45 @@ WITH {CURRENT_LINES_CTE},
 c AS (SELECT STN, count(*) AS n FROM dated GROUP BY STN)
 SELECT STN, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n / (SELECT sum(n) FROM c) > 0.01
 """
+
+
+def raw_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines each landing of a file added (positive ``change``) or removed (negative), in copies.
+
+    A landing is compared with the one before it, the first with an empty file. Its lines
+    count for it and against the next landing, so one sum per line tells the difference and no
+    two landings are ever joined.
+    """
+    lines = read_table(spark, data_dir, "raw_lines").select("file_name", "landed_at", "value")
+    landings = lines.select("file_name", "landed_at").distinct()
+    following = F.lead("landed_at").over(Window.partitionBy("file_name").orderBy("landed_at"))
+    replaced = landings.select(F.col("file_name").alias("_file"), F.col("landed_at").alias("_at"), following.alias("_next")).where("_next IS NOT NULL")
+    replaced = checked_broadcast(replaced)
+    counted = lines.join(replaced, (F.col("file_name") == F.col("_file")) & (F.col("landed_at") == F.col("_at")), "left")
+    added = F.struct(F.col("landed_at"), F.lit(1).alias("change"))
+    removed = F.struct(F.col("_next").alias("landed_at"), F.lit(-1).alias("change"))
+    sides = F.when(F.col("_next").isNull(), F.array(added)).otherwise(F.array(added, removed))
+    return (
+        counted.select("file_name", "value", F.explode(sides).alias("side"))
+        .groupBy("file_name", F.col("side.landed_at").alias("landed_at"), "value")
+        .agg(F.sum("side.change").alias("change"))
+        .where("change <> 0")
+        .select("file_name", "landed_at", "value", "change")
+    )
+
+
+RAW_LINE_CHANGES_SQL = """
+WITH landings AS (
+  SELECT file_name, landed_at, row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS no
+  FROM (SELECT DISTINCT file_name, landed_at FROM raw_lines)
+),
+counts AS (
+  SELECT file_name, no, value, count(*) AS n FROM raw_lines JOIN landings USING (file_name, landed_at) GROUP BY ALL
+),
+compared AS (
+  SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(a.no, b.no + 1) AS no, coalesce(a.value, b.value) AS value,
+         coalesce(a.n, 0) - coalesce(b.n, 0) AS change
+  FROM counts a FULL JOIN counts b ON a.file_name = b.file_name AND a.value = b.value AND a.no = b.no + 1
+)
+SELECT file_name, landed_at, value, change FROM compared JOIN landings USING (file_name, no) WHERE change <> 0
+"""

@@ -16,6 +16,19 @@ valid AS (
   SELECT * FROM cur WHERE TEMP IS NOT NULL AND NOT isnan(TEMP) AND TEMP <> 9999.9
 )"""
 
+# Mean valid TEMP and day number of each station's valid dates.
+VALID_DAY_CTE = """
+days AS (
+  SELECT STN, WBAN, YEARMODA,
+         avg(TEMP) FILTER (WHERE TEMP IS NOT NULL AND NOT isnan(TEMP) AND TEMP <> 9999.9) AS value,
+         datediff('day', DATE '1970-01-01',
+                  CAST(try_strptime(CAST(YEARMODA AS VARCHAR), '%Y%m%d') AS DATE)) AS d
+  FROM cur
+  WHERE YEARMODA BETWEEN 10000101 AND 99991231
+    AND try_strptime(CAST(YEARMODA AS VARCHAR), '%Y%m%d') IS NOT NULL
+  GROUP BY STN, WBAN, YEARMODA
+)"""
+
 # Lines of each raw file's latest landing, tokenised, with the typed date field.
 CURRENT_LINES_CTE = r"""
 cur_lines AS (
