@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUDGET = 1024
-HISTORY = 256
+BUDGET = 4096
+HISTORY = 1024
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -27,33 +27,35 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def about_tokens(text: Column) -> Column:
-    """A quarter of the characters and four for the turn's marks."""
-    return F.ceil(F.length(text) / 4) + 4
+def most_tokens(text: Column) -> Column:
+    """The bytes of the text: no tokenizer of any language makes more tokens of it."""
+    return F.octet_length(text)
 
 
 def chat_windows(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
-                 budget: int = BUDGET, history: int = HISTORY, tokens=about_tokens) -> DataFrame:
+                 budget: int = BUDGET, history: int = HISTORY, tokens=most_tokens) -> DataFrame:
     """Formatted windows: ``conv``, ``window`` (from 0), ``formatted``, ``loss`` and ``n_repeated``.
 
     ``loss`` lists the spans of ``formatted`` (code points, end exclusive) to learn.
-    ``n_repeated`` turns at the start come from earlier windows. ``tokens`` counts a text
-    column. A window exceeds ``budget`` only by a turn that does so alone: turns are never
+    ``n_repeated`` turns at the start come from earlier windows. ``tokens`` counts a column of
+    turns as written, marks included; with another count than the default, set ``budget`` to suit. A window exceeds ``budget`` only by a turn that does so alone: turns are never
     cut. Null roles and texts are empty; equal turn numbers are ordered by role and text,
     and repeated rows are turns of their own.
     """
     order = Window.partitionBy("conv").orderBy("turn", "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)  # equal turns one by one
+    written = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT), escaped(F.col("text")), F.lit(END))
     rows = turns.select(F.col(conv).alias("conv"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-                        F.coalesce(text, F.lit("")).alias("text")).withColumn("n", tokens(F.col("text")))
-    rows = rows.withColumn("end", F.sum("n").over(order)).withColumn("first", F.row_number().over(order) == 1)
+                        F.coalesce(text, F.lit("")).alias("text")).withColumn("n", tokens(written))
+    rows = rows.withColumn("end", F.sum("n").over(so_far)).withColumn("first", F.row_number().over(order) == 1)
     system = F.when(F.col("first") & (F.col("role") == "system"), F.struct("role", "text", "n"))
-    rows = rows.withColumn("system", F.first(system, ignorenulls=True).over(order))
+    rows = rows.withColumn("system", F.first(system, ignorenulls=True).over(so_far))
     # New turns of a window start within half its room, and longer ones stand alone.
     half = F.greatest((F.lit(budget - history) - F.coalesce("system.n", F.lit(0))) / 2, F.lit(1))
     rows = rows.withColumn("alone", F.col("n") > half).withColumn("block", F.floor((F.col("end") - F.col("n")) / half))
     changed = F.col("alone") | F.lag("alone").over(order) | (F.col("block") != F.lag("block").over(order))
     rows = rows.withColumn("cut", F.coalesce(changed & ~F.col("first"), F.lit(False)).cast("int")).withColumn(
-        "window", F.sum("cut").over(order))
+        "window", F.sum("cut").over(so_far))
 
     one = F.struct("turn", "role", "text", "end", "n", "first")
     windows = rows.groupBy("conv", "window").agg(F.array_sort(F.collect_list(one)).alias("new"), F.first("system").alias("system"))

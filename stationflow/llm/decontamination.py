@@ -142,6 +142,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (all columns) that hold no benchmark question."""
-    leaks = contaminated_documents(docs, benchmark).select(F.col("text_hash").alias("leaked_text")).distinct()
+    """The rows of ``docs`` (all columns) that hold no benchmark question; null and empty texts hold none."""
+    # Few texts are leaked, so the others need not be shuffled to meet them.
+    leaks = checked_broadcast(contaminated_documents(docs, benchmark).select(F.col("text_hash").alias("leaked_text")).distinct())
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaked_text"], "left_anti")

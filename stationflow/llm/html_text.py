@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import checked_broadcast
 from stationflow.sources.tables import read_table
 
-# Comments, declarations, elements whose content is not text (also unclosed), and tags.
+# Comments, declarations, elements whose content is not text (also unclosed), and the start of tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)", re.S | re.I)
+TAG_MARKS = re.compile(r"""[>"']""")
 BLOCKS = frozenset(
     "address article aside blockquote body button caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 head header hr html legend li main nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
@@ -45,68 +47,117 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 SPACES = re.compile(r"\s+")
 
 
-def page_blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element; what holds for all around it is carried along, so no block looks at the whole stack."""
+
+    name: str
+    parent: Element | None
+    path: int  # a hash of the names from the root
+    inside: bool  # whether it is or stands in an article or main element
+    aside_tag: bool
+    aside_names: list[str]
+    block: Element | None  # the nearest element, itself included, that ends a text
+    holds: set[str] = field(default_factory=set)
+    aside: bool = False
+
+    @property
+    def named_aside(self) -> bool:
+        """Whether its class, id or role marks an aside, as far as is known from what it holds."""
+        return bool(self.aside_names) and self.name not in ("html", "body") and "main" not in self.holds
+
+
+def _tag_end(page: str, at: int, unpaired: set[str]) -> int:
+    """Where the attributes of a tag end; ``unpaired`` collects quotes that no later one closes."""
+    while mark := TAG_MARKS.search(page, at):
+        if mark[0] == ">":
+            return mark.start()
+        close = -1 if mark[0] in unpaired else page.find(mark[0], mark.end())
+        if close < 0:
+            unpaired.add(mark[0])
+        at = max(close + 1, mark.end())
+    return len(page)
+
+
+def page_blocks(page: str | None) -> list[tuple[int, str, bool, bool]]:
     """``(path, text, in an article, aside)`` of each block of text, in page order.
 
-    Line breaks and inline elements don't end a block. Unclosed and wrongly nested elements
-    are closed as browsers do, roughly; a page cut short ends where it is cut. Class names
-    often tell of a layout, such as ``has-sidebar``, so they don't count on the whole page,
-    around a main element, or around articles where no other article stands free.
+    ``path`` is a hash of the elements around the text. Line breaks and inline elements don't
+    end a block. Unclosed and wrongly nested elements are closed as browsers do, roughly; a
+    page cut short ends where it is cut. Class names often tell of a layout, such as
+    ``has-sidebar``, so they don't count on the whole page, around a main element, or around
+    articles where no other article stands free. Takes time in proportion to the page.
     """
-    blocks, stack, parts, at, free = [], [], [], 0, False
+    root = Element("", None, 0, False, False, [], None)
+    top, elements, blocks, parts, at, free = root, [root], [], [], 0, False
+    n_open: dict[str, int] = {}  # open elements by name
+    hiding = 0  # open elements that mark an aside
 
     def finish() -> None:
         text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append(("/".join(e[0] for e in stack), text, any(e[1] for e in stack), tuple(stack)))
+            blocks.append((text, top))
 
-    def close(depth: int) -> None:
-        if any(e[0] in BLOCKS for e in stack[depth:]):
+    def close(last: Element) -> None:
+        """Close all open elements up to ``last``."""
+        nonlocal top, hiding
+        if top.block is not last.parent.block:
             finish()
-        del stack[depth:]
-
-    page = page or ""
-    for tag in MARKUP.finditer(page):
+        while True:
+            closed, top = top, top.parent
+            n_open[closed.name] -= 1
+            hiding -= closed.aside_tag or closed.named_aside
+            if closed is last:
+                return
+
+    page, unpaired = page or "", set()
+    while tag := MARKUP.search(page, at):
         parts.append(page[at:tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+        at, name = tag.end(), (tag[3] or "").lower()
         if not name:
             continue
+        end = _tag_end(page, at, unpaired)
+        attributes, at = page[at:end], end + 1
         if tag[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if n_open.get(name):
+                last = top
+                while last.name != name:
+                    last = last.parent
+                close(last)
             continue
         if name == "br":
             parts.append(" ")
         if name in BLOCKS:
             finish()
-            for k in range(len(stack) - 1, -1, -1):
-                if name in CLOSED_BY_NEXT.get(stack[k][0], ()):
-                    close(k)
-                    break
-                if stack[k][0] in BLOCKS:
-                    break
-        if name not in VOID and not tag[4].rstrip().endswith("/"):
-            named = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if "=" in tag[4] else ""
-            inside = any(e[1] for e in stack)
-            words = [w for w in ASIDE_NAME.findall(named) if not (inside and w.lower() == "header")]
-            # Name, whether it is an article, whether its tag or its names mark an aside, and what it holds.
-            stack.append([name, name in MAIN, name in ASIDE and not (name == "header" and inside), words, set()])
-            if name in MAIN:
-                for e in stack:
-                    e[4].add(name)
-                free |= name == "article" and not any(e[2] or e[3] and e[0] not in ("html", "body") and "main" not in e[4] for e in stack)
-    parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))
+            if top.block and name in CLOSED_BY_NEXT.get(top.block.name, ()):
+                close(top.block)
+        if name in VOID or attributes.rstrip().endswith("/"):
+            continue
+        named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
+        words = [w for w in ASIDE_NAME.findall(named) if not (top.inside and w.lower() == "header")]
+        top = Element(name, top, xxhash.xxh64_intdigest(name, top.path), top.inside or name in MAIN,
+                      name in ASIDE and not (name == "header" and top.inside), words, top.block)
+        if name in BLOCKS:
+            top.block = top
+        elements.append(top)
+        n_open[name] = n_open.get(name, 0) + 1
+        hiding += top.aside_tag or top.named_aside
+        if name in MAIN:
+            around = top
+            while around is not root and name not in around.holds:  # further out it is known already
+                hiding -= around.aside_tag or around.named_aside
+                around.holds.add(name)
+                hiding += around.aside_tag or around.named_aside
+                around = around.parent
+            free |= name == "article" and not hiding
+    parts.append(page[at:])
     finish()
 
-    def aside(e: list) -> bool:
-        if e[2] or not e[3] or e[0] in ("html", "body") or "main" in e[4]:
-            return e[2]
-        return free or "article" not in e[4] or any(OTHER_ARTICLES.match(w) for w in e[3])
-
-    return [(path, text, main, any(aside(e) for e in around)) for path, text, main, around in blocks]
+    for e in elements[1:]:
+        by_name = e.named_aside and (free or "article" not in e.holds or any(OTHER_ARTICLES.match(w) for w in e.aside_names))
+        e.aside = e.parent.aside or e.aside_tag or by_name
+    return [(e.path - (1 << 63), text, e.inside, e.aside) for text, e in blocks]
 
 
 def blocks_of(page: Column) -> Column:
@@ -114,7 +165,7 @@ def blocks_of(page: Column) -> Column:
 
     Where a page has an article, only the blocks within one.
     """
-    @F.pandas_udf("array<struct<path:string,text:string,main:boolean>>")
+    @F.pandas_udf("array<struct<path:long,text:string,main:boolean>>")
     def parse(pages: pd.Series) -> pd.Series:
         out = []
         for one in pages:
@@ -152,7 +203,7 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", content
     pages with equal texts count once, so that copies of an article keep it.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    read = pages.select(F.col(key).alias(key), F.col(url).alias(url), host.alias("host"), blocks_of(F.col(content)).alias("blocks"))
+    read = pages.select(F.col(key).alias(key), F.col(url).alias(url), host.alias("host"), blocks_of(F.col(content)).alias("blocks")).checkpoint()
     hashed = F.transform("blocks", lambda b: F.struct(F.xxhash64(b["path"]).alias("path"), F.xxhash64(b["path"], b["text"]).alias("text")))
     texts = read.select("host", F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page"), hashed.alias("blocks"))
     templates = checked_broadcast(template_tokens(texts).checkpoint(), 10_000)

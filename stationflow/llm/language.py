@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stationflow.sources.tables import read_table
 
 UNDETERMINED = "und"
+# Characters that may be letters; digits such as ½ are told apart by ``str.isalpha``.
 LETTER = re.compile(r"[^\W\d_]")
 SPACE = 32
 # Bytes of lower-case letters and of characters outside ASCII stay, all others part words.
@@ -75,7 +76,7 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and LETTER.search(text) is not None
+    return any(m[0].isalpha() for m in LETTER.finditer(text or ""))
 
 
 def _train(rows: list[tuple[int, np.ndarray, np.ndarray]], n_languages: int, dim: int, epochs: int,

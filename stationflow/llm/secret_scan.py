@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.joins import checked_broadcast
 from stationflow.sources.tables import read_table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -119,7 +120,7 @@ def _linked_candidates(found: DataFrame, scope: int) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``text_hash``, ``base`` spans and all ``spans``.
+    """One row per row of ``docs``: ``key``, ``text_hash``, ``text_check`` (a second hash), ``base`` spans and all ``spans``.
 
     A span has ``start``, ``rank`` (place of its kind in ``KINDS``) and exclusive ``end`` in
     code points; spans are sorted. A null or empty text has none. Repeated rows give
@@ -134,15 +135,15 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
                                  _matches(content, HEX, "hex")))
     weak = F.concat(_matches(content, ACCOUNT, "account"), _matches(content, KEY, "key"),
                     _matches(content, ASSIGN, "short", lambda m: ~long_enough(m)), _matches(content, ENDPOINT, "endpoint"))
-    found = docs.select(F.col(key).alias(key), F.xxhash64(text).alias("text_hash"), base.alias("base"), weak.alias("weak"),
+    found = docs.select(F.col(key).alias(key), F.xxhash64(text).alias("text_hash"), F.hash(text).alias("text_check"), base.alias("base"), weak.alias("weak"),
                         F.md5(content.cast("binary")).alias("text_key"))
     # Candidates can only be linked where the text has at least two parts.
     found = found.withColumn("text_key", F.when((F.size("weak") > 0) & (F.size("base") + F.size("weak") > 1), F.col("text_key"))).checkpoint()
-    alone = found.where("text_key is null").select(key, "text_hash", "base", F.col("base").alias("spans"))
+    alone = found.where("text_key is null").select(key, "text_hash", "text_check", "base", F.col("base").alias("spans"))
     several = found.where("text_key is not null")
     joined = several.join(_linked_candidates(several, scope), "text_key", "left")
     spans = _without_overlaps(F.array_sort(F.concat("base", F.coalesce("linked", F.array().cast(SPANS)))))
-    return alone.unionByName(joined.select(key, "text_hash", "base", spans.alias("spans")))
+    return alone.unionByName(joined.select(key, "text_hash", "text_check", "base", spans.alias("spans")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +186,14 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     return _let(_let(spans, pieces), joined)
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` (all columns) with every reported span of the text replaced by ``mask``."""
-    found = find_secrets(docs, text=text).where(F.size("spans") > 0).groupBy("text_hash").agg(F.first("spans").alias("spans"))
-    joined = docs.join(found, F.xxhash64(docs[text]) == found["text_hash"], "left")
-    masked = F.when(found["spans"].isNull(), docs[text]).otherwise(_masked(docs[text], found["spans"], mask)).alias(text)
-    return joined.select(*[masked if c == text else docs[c] for c in docs.columns])
+def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", key: str = "doc_id") -> DataFrame:
+    """``docs`` (all columns) with every reported span of the text replaced by ``mask``.
+
+    Null and empty texts and repeated rows stay as they are.
+    """
+    found = find_secrets(docs, key, text).where(F.size("spans") > 0).groupBy("text_hash", "text_check").agg(F.first("spans").alias("spans"))
+    # Few texts hold secrets, so the others need not be shuffled to meet them.
+    found, content = checked_broadcast(found), docs[f"`{text}`"]
+    joined = docs.join(found, (F.xxhash64(content) == found["text_hash"]) & (F.hash(content) == found["text_check"]), "left")
+    masked = F.when(found["spans"].isNull(), content).otherwise(_masked(content, found["spans"], mask)).alias(text)
+    return joined.select(*[masked if c == text else docs[f"`{c}`"] for c in docs.columns])

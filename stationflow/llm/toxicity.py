@@ -21,7 +21,7 @@ from stationflow.sources.tables import read_table
 
 PREFIXES = (4, 5, 6, 7)
 FEATURE_BITS = 18
-CHAIN = 64  # words tagged as one chain; longer texts are several
+CHAIN = 64  # words of a row; texts of a batch are cut into rows to be tagged side by side
 BLOCK_WORDS = 1 << 19  # words tagged at once, which bounds memory
 MAX_WORDS = 1_000_000  # words remembered at once
 TOXIC_FROM = 0.7
@@ -96,17 +96,74 @@ def in_chains(values: np.ndarray, fill: float) -> np.ndarray:
     return np.append(values, np.full(-len(values) % CHAIN, fill, values.dtype)).reshape(-1, CHAIN)
 
 
-def toxic_probabilities(model: ToxicityModel, scores: np.ndarray) -> np.ndarray:
-    """Marginals of a run of words with these emission scores, in blocks."""
-    step = BLOCK_WORDS // CHAIN * CHAIN
-    blocks = [scores[k:k + step] for k in range(0, len(scores), step)]
-    return np.concatenate([marginals(in_chains(b, -20.0), model.follows)[0].ravel()[:len(b)] for b in blocks] or [scores])
+def text_marginals(emission: np.ndarray, lengths: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Probability of the toxic tag for each word of texts of these ``lengths`` that stand one after another.
+
+    Every text is one chain, however long, so no text has a say in another's tags. Messages are
+    kept as the odds of the two tags. A word turns the odds ``x`` into ``(p x + q) / (u x + v)``,
+    and so does a run of words: texts are cut into rows, all rows are summed up side by side,
+    the odds at their ends follow row by row, and those within are then found side by side again.
+    """
+    (a, b), (c, d) = np.exp(follows)
+    lengths = np.asarray(lengths, np.int64)
+    n_rows = -(-lengths // CHAIN)
+    first = np.cumsum(n_rows) - n_rows
+    places = np.arange(len(emission)) + np.repeat(first * CHAIN - (np.cumsum(lengths) - lengths), lengths)
+    odds, there = np.ones(n_rows.sum() * CHAIN), np.zeros(n_rows.sum() * CHAIN, bool)
+    odds[places], there[places] = np.exp(emission), True
+    odds, there = odds.reshape(-1, CHAIN), there.reshape(-1, CHAIN)
+    opening = np.zeros(len(odds), bool)
+    opening[first[n_rows > 0]] = True
+
+    def ahead(t: int) -> tuple:
+        """What word ``t`` of each row makes of the odds before it; a text's first word starts anew."""
+        e = odds[:, t]
+        return (d * e, b * e, c, a) if t else (np.where(opening, 0, d * e), np.where(opening, e, b * e), np.where(opening, 0, c), np.where(opening, 1, a))
+
+    def back(t: int) -> tuple:
+        """What word ``t`` tells the one before it; places behind a text's end tell nothing."""
+        e, real = odds[:, t], there[:, t]
+        return np.where(real, d * e, 1), np.where(real, c, 0), np.where(real, b * e, 0), np.where(real, a, 1)
+
+    def summed(step, order) -> np.ndarray:
+        p, q, u, v = np.ones(len(odds)), np.zeros(len(odds)), np.zeros(len(odds)), np.ones(len(odds))
+        for t in order:
+            sp, sq, su, sv = step(t)
+            p, q, u, v = sp * p + sq * u, sp * q + sq * v, su * p + sv * u, su * q + sv * v
+            most = np.maximum(np.maximum(p, q), np.maximum(u, v))
+            p, q, u, v = p / most, q / most, u / most, v / most
+        return np.stack([p, q, u, v])
+
+    def passed(step: tuple | np.ndarray, x: np.ndarray) -> np.ndarray:
+        p, q, u, v = step
+        return (p * x + q) / (u * x + v)
+
+    entering, leaving = np.ones(len(odds)), np.ones(len(odds))
+    if len(odds) > len(lengths):  # some text has several rows
+        forwards, backwards = summed(ahead, range(CHAIN)), summed(back, range(CHAIN - 1, -1, -1))
+        longest = np.argsort(-n_rows, kind="stable")
+        having = np.searchsorted(-n_rows[longest], -np.arange(n_rows.max()), "left")  # texts with more than k rows
+        for k in range(1, n_rows.max()):
+            at = first[longest[:having[k]]] + k
+            entering[at] = passed(forwards[:, at - 1], entering[at - 1])
+        for k in range(n_rows.max() - 1, 0, -1):
+            at = first[longest[:having[k]]] + k
+            leaving[at - 1] = passed(backwards[:, at], leaving[at])
+    forward, x = np.empty_like(odds), entering
+    for t in range(CHAIN):
+        forward[:, t] = x = passed(ahead(t), x)
+    x = leaving
+    for t in range(CHAIN - 1, -1, -1):
+        forward[:, t] *= x
+        x = passed(back(t), x)
+    both = forward.ravel()[places]
+    return both / (1 + both)
 
 
 def summary(p: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """What the document score rests on: expected toxic words, their share, and a constant."""
-    total = np.diff(np.append(0, np.append(0, np.cumsum(p))[ends]))
     n = np.diff(np.append(0, ends))
+    total = np.bincount(np.repeat(np.arange(len(n)), n), p, len(n))
     return np.stack([np.log1p(total), np.log1p(100 * total / np.maximum(n, 1)), np.ones(len(n))], axis=1)
 
 
@@ -171,7 +228,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
 
     held = [r for r, f in zip(runs, fitted) if not f]
     scores = (weights[features].sum(axis=1) + bias)[np.concatenate(held)] if held else np.zeros(0)
-    x, target = summary(toxic_probabilities(model, scores), np.cumsum([len(r) for r in held])), y[~fitted]
+    x, target = summary(text_marginals(scores, [len(r) for r in held], follows), np.cumsum([len(r) for r in held])), y[~fitted]
     # The sample holds both classes in other shares than the corpus.
     importance = np.where(target, counts[1] / max(1, y.sum()), counts[0] / max(1, (~y).sum()))
     document = np.zeros(3)
@@ -187,7 +244,7 @@ def toxicity(model: ToxicityModel, text: Column, span_from: float = 0.5) -> Colu
     """A struct of ``score`` (0 to 1) and ``spans`` for a text column.
 
     ``spans`` lists start and exclusive end (code points) of each word whose probability of
-    being toxic is at least ``span_from``. Null and empty texts have no spans and the
+    being toxic is at least ``span_from``. A text's result does not depend on other rows. Null and empty texts have no spans and the
     score of a text without toxic words.
     """
     @F.pandas_udf("score double, spans array<array<int>>")
@@ -203,8 +260,8 @@ def toxicity(model: ToxicityModel, text: Column, span_from: float = 0.5) -> Colu
                 emission = np.append(emission, model.weights[np.array(index.new)].sum(axis=1) + model.bias)
                 index.new = []
             ends = np.cumsum([len(r) for r in runs])
-            p = toxic_probabilities(model, emission[np.concatenate(runs)])
-            scores.append(1 / (1 + np.exp(-summary(p, ends) @ model.document)))
+            p = text_marginals(emission[np.concatenate(runs)], [len(r) for r in runs], model.follows)
+            scores.append(1 / (1 + np.exp(-(summary(p, ends) * model.document).sum(axis=1))))
             for k, (run, end) in enumerate(zip(runs, ends)):
                 found = np.flatnonzero(p[end - len(run):end] >= span_from)
                 lengths = np.array([len(w) + 1 for w in words_of(texts.iloc[at - len(runs) + k])]) if len(found) else []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 from itertools import combinations_with_replacement
 
@@ -106,6 +107,26 @@ def test_chat_windows_learn_each_answer_once(spark):
     assert all(sum(-(-len(t["text"]) // 4) + 4 for t in r["t"]) <= 300 for r in first)
 
 
+def test_chat_windows_hold_their_budget(spark):
+    # Invented turns: equal ones, and text of which a tokenizer makes several tokens a character.
+    turns = [(1, 0, "user", "equal " * 15)] * 7 + [(2, k, "assistant", "日本語" * (k % 5)) for k in range(30)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), budget=400, history=100).collect()
+    whole = Tokenizer.from_file(default_tokenizer_path())
+    assert all(len(whole.encode(r["formatted"], add_special_tokens=False).ids) <= len(r["formatted"].encode()) <= 400 for r in windows)
+    assert sum(r["conv_id"] == 1 for r in windows) > 1
+
+
+@pytest.mark.parametrize("page", ["<div>x", "<b>", "<a '\" ", "<article class=ad>x", "<p", "</i><i>x"])
+def test_broken_pages_take_time_in_proportion(page):
+    def seconds(n: int) -> float:
+        started = time.process_time()
+        html_text.page_blocks(page * n + "<hr>" * n)
+        return time.process_time() - started
+
+    seconds(1000)
+    assert seconds(100_000) < 40 * seconds(10_000) + 1
+
+
 @pytest.mark.parametrize("block_rows", [7, 2048])
 def test_embedding_links_match_all_pairs(spark, block_rows):
     rng = np.random.default_rng(2)

@@ -30,7 +30,7 @@ def test_languages_are_learned_and_strangers_rejected(spark):
     docs = documents(spark, [(i, t, lang) for i, (t, lang) in enumerate([(t, "en") for t in english] + [(t, "de") for t in german])])
     model = language.train_language_model(docs)
     asked = documents(spark, [(1, "the wind reports rain", None), (2, "Regen und Wind", None), (3, None, None), (4, "", None),
-                              (5, "123 !!", None), (6, "Жук щука", None), (7, "the rain " * 400_000, None)])
+                              (5, "123 ½²① !!", None), (6, "Жук щука", None), (7, "the rain " * 400_000, None)])
     found = {r["doc_id"]: r["p"] for r in asked.select("doc_id", language.predicted_language(model, F.col("text")).alias("p")).collect()}
     assert [found[i]["lang_pred"] for i in (1, 2, 3, 4, 5, 7)] == ["en", "de", "und", "und", "und", "en"]
     assert found[1]["accepted"] and not found[3]["accepted"] and not found[6]["accepted"]
@@ -194,3 +194,27 @@ def test_toxic_words_are_learned_from_document_labels(spark):
     found = {r["doc_id"]: r["t"] for r in asked.select("doc_id", toxicity.toxicity(model, F.col("text")).alias("t")).collect()}
     assert found[1]["score"] > 0.7 > 0.3 > max(found[i]["score"] for i in (2, 3, 4))
     assert found[1]["spans"] == [[5, 13], [14, 22], [23, 30]] and found[3]["spans"] == []
+
+
+def test_texts_are_tagged_on_their_own():
+    rng = np.random.default_rng(3)
+    lengths, follows = [1, 63, 64, 65, 0, 129, 700, 2], rng.normal(size=(2, 2))
+    emission = rng.normal(size=sum(lengths)) * 4
+    alone = [toxicity.marginals(e[None], follows)[0][0] for e in np.split(emission, np.cumsum(lengths)[:-1]) if len(e)]
+    assert np.allclose(toxicity.text_marginals(emission, lengths, follows), np.concatenate(alone), atol=1e-9)
+
+
+def test_equal_texts_score_equally(spark):
+    weights = np.zeros(1 << toxicity.FEATURE_BITS, np.float32)
+    weights[toxicity.features_of("bad")[0]] = 6
+    model = toxicity.ToxicityModel(weights, -4.0, np.array([[1.0, -1.0], [-1.0, 1.0]]), np.array([2.0, 1.0, -2.0]))
+    texts = ["bad", "fine day", "a bad day", "bad " * 300, "fine day", "", "a bad day", "bad"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = rows.select("text", toxicity.toxicity(model, F.col("text")).alias("t")).collect()
+    assert len({(r["text"], r["t"]["score"]) for r in found}) == len(set(texts))
+
+
+def test_masking_keeps_columns_with_dots(spark):
+    # The credential is made up for the test.
+    docs = spark.createDataFrame([(1, "password: abcdefghijkl1", 5)], ["doc_id", "text", "a.b"])
+    assert [tuple(r) for r in secret_scan.mask_secrets(docs).collect()] == [(1, "[SECRET]", 5)]
