@@ -26,8 +26,8 @@ from stationflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-# Tokens a task gathers before it packs them, 64 MB.
-POOL_TOKENS = 1 << 24
+# Tokens a task gathers before it packs them, 16 MB.
+POOL_TOKENS = 1 << 22
 # The subfolder of a folder of sequences that holds them; beside it stand pieces that were packed later.
 PACKED = "state=packed"
 
