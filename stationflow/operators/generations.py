@@ -32,18 +32,20 @@ def key_table_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_KEY_TABLE_ROWS
 
 
+def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The greatest ``version`` of each key as ``_latest``, with the keys as ``_key0`` and so on."""
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    return df.groupBy(*renamed).agg(F.max(version).alias("_latest"))
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Rows whose ``version`` equals the greatest ``version`` of their key.
 
     NULL key parts are a value of their own; rows tied at the greatest version are all
     kept, and repeated rows stay repeated.
     """
-    renamed = [f"_key{i}" for i in range(len(keys))]
-    latest = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
-        F.max(version).alias("_latest")
-    )
-    latest = checked_broadcast(latest, key_table_limit(df))
-    cond = [df[k].eqNullSafe(latest[r]) for k, r in zip(keys, renamed)]
+    latest = checked_broadcast(latest_versions(df, keys, version), key_table_limit(df))
+    cond = [df[k].eqNullSafe(latest[f"_key{i}"]) for i, k in enumerate(keys)]
     cond.append(df[version] == latest["_latest"])
     return df.join(latest, cond, "left_semi")
 

@@ -6,7 +6,9 @@ import contextlib
 import io
 import os
 
+from stationflow.operators.generations import latest_versions
 from stationflow.plans import analysis, cleaning
+from stationflow.schema import STATION_YEAR
 
 
 def _plan(df) -> str:
@@ -24,9 +26,13 @@ def test_country_mean_reads_two_columns_with_pushed_filter(spark, data_root):
 
 
 def test_current_rows_use_an_aggregate_not_a_window(spark, data_root):
+    # The key table is stored once, so its plan is looked at on its own.
+    silver = spark.read.parquet(os.path.join(data_root, "sf0.01", "silver_obs.parquet"))
+    keys = _plan(latest_versions(silver, STATION_YEAR, "CREATED_AT"))
+    assert "partial_max" in keys and "Window" not in keys
+    assert "ReadSchema: struct<STN:string,WBAN:int,YEAR:int,CREATED_AT:timestamp>" in keys
     plan = _plan(analysis.current_country_mean_temp(spark, os.path.join(data_root, "sf0.01")))
     assert "Window" not in plan
-    assert "partial_max" in plan
     # The small key table is broadcast after its row count is checked, so the rows
     # themselves are never shuffled for the semi-join.
     assert "BroadcastHashJoin LeftSemi" in plan
