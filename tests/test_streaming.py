@@ -186,3 +186,15 @@ def test_autoload_with_rescue_keeps_misfits(spark, tmp_path):
     assert got.columns == [*LOADING_COLUMNS, "_rescued_data"]
     found = sorted(((r["CTRY"], r["TEMP"], r["_rescued_data"] and json.loads(r["_rescued_data"])) for r in got.collect()), key=repr)
     assert found == sorted([(None, 50.0, None), ("AA", 50.0, {"extra": "hello"}), ("AA", None, {"TEMP": "warm"}), ("AA", 51.5, None)], key=repr)
+
+
+def test_varied_files_load_in_batches_by_size_not_by_number(spark, tmp_path):
+    root, table = str(tmp_path), f"rescued_{uuid.uuid4().hex}"
+    rows = _rows(spark, [(str(i), i, 1990, 19900101, 50.0, T0, "AA") for i in range(60)])
+    rows.repartitionByRange(60, "WBAN").write.parquet(f"{root}/drop/plain")
+    rows.withColumn("WBAN", F.concat(F.lit("W"), "WBAN")).repartitionByRange(60, "WBAN").write.parquet(f"{root}/drop/text")
+    sj.autoload_with_rescue(spark, f"{root}/drop", table, f"{root}/ckpt", f"{root}/table").awaitTermination()
+    assert spark.table(table).select("_batch").distinct().count() == 1
+    got = sj.rescued_rows(spark, table)
+    assert sorted(r["STN"] for r in got.collect()) == sorted(2 * [str(i) for i in range(60)])
+    assert sorted(r["_rescued_data"] for r in got.where("WBAN IS NULL").collect()) == sorted(f'{{"WBAN":"W{i}"}}' for i in range(60))
