@@ -17,7 +17,6 @@ that may be half replaced.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,6 @@ from stationflow.sinks.parquet import ensure_table, write_year_partitions
 
 BUCKET = "_bucket"
 BATCH = "_batch"
-_BUCKET_DIR = re.compile(r"/_bucket=([^/]+)/")
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int, within: Sequence[str] = ()) -> Column:
@@ -86,13 +84,13 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
 
     if not replayed:
         for part, df in outputs.items():
-            df.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/{part}")
+            # One file for each task; a folder for each bucket here would make a file for each task and bucket.
+            df.write.mode("overwrite").parquet(f"{staging}/{part}")
         spark.createDataFrame([(t,) for t in touched], f"{BUCKET} string").coalesce(1).write.mode("append").parquet(f"{staging}/complete")
     for part, df in outputs.items():
-        # Read with the known schema: a batch that clears a bucket stages no files.
+        # Read with the known schema: a batch that clears a bucket may stage no files.
         staged = spark.read.schema(df.schema).parquet(f"{staging}/{part}")
-        # The staged buckets are known from the file listing alone, without a job.
-        present = {m.group(1) for f in staged.inputFiles() if (m := _BUCKET_DIR.search(f))}
+        present = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         write_year_partitions(staged, f"{target}/{part}", touched, partition_col=BUCKET, written=present)
 
 

@@ -198,3 +198,11 @@ def test_varied_files_load_in_batches_by_size_not_by_number(spark, tmp_path):
     got = sj.rescued_rows(spark, table)
     assert sorted(r["STN"] for r in got.collect()) == sorted(2 * [str(i) for i in range(60)])
     assert sorted(r["_rescued_data"] for r in got.where("WBAN IS NULL").collect()) == sorted(f'{{"WBAN":"W{i}"}}' for i in range(60))
+
+
+def test_merge_stages_no_file_for_each_task_and_bucket(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id AS k", "cast(id % 40 AS string) AS part", "1 AS v").repartition(8, "k")
+    merge_latest(rows, None, str(tmp_path / "target"), str(tmp_path / "staging"), ["k"], "v", 0, 1, within=["part"])
+    staged = [f for _, _, names in os.walk(tmp_path / "staging" / "rows") for f in names if f.endswith(".parquet")]
+    assert len(staged) <= 8
+    assert spark.read.parquet(str(tmp_path / "target" / "rows")).count() == 4000
