@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators.generations import latest_rows
+from stationflow.operators.generations import key_table_limit, latest_rows
+from stationflow.operators.joins import checked_broadcast
 from stationflow.sinks.parquet import ensure_table, write_year_partitions
 
 BUCKET = "_bucket"
@@ -77,7 +78,8 @@ def merge_latest(rows: DataFrame, versions: DataFrame | None, target: str, stagi
         latest = latest_rows(all_versions, list(keys), version)
         latest = latest.groupBy(*keys, version, BUCKET).agg(F.max(BATCH).alias(BATCH))
         renamed = [f"_k{i}" for i in range(len(keys))]
-        lv = latest.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(version).alias("_v"))
+        lv = checked_broadcast(latest.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(version).alias("_v")),
+                               key_table_limit(rows))
         cond = [all_rows[k].eqNullSafe(lv[r]) for k, r in zip(keys, renamed)] + [all_rows[version] == lv["_v"]]
         outputs["rows"] = all_rows.join(lv, cond, "left_semi")
         outputs["versions"] = latest
